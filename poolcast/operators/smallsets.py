@@ -1,0 +1,30 @@
+"""Guards for the few small dimensions that may be broadcast or reach the driver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from poolcast import settings as S
+
+
+class TooLargeError(ValueError):
+    """A table assumed to be a small dimension is not small."""
+
+
+def collect_small(df: DataFrame, what: str, max_rows: int = S.SMALL_TABLE_MAX_ROWS) -> list[Row]:
+    """Collect a small dimension (form questions, fixtures) after checking its size."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise TooLargeError(f"{what} has more than {max_rows} rows; it is expected to be a small dimension")
+    return rows
+
+
+def broadcast_small(df: DataFrame, max_rows: int = S.SMALL_TABLE_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only when the row count is checked to be small.
+
+    Beyond the bound the frame is returned unhinted, so the join falls back to
+    a shuffle join (or to whatever adaptive execution picks at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
