@@ -20,11 +20,23 @@ def collect_small(df: DataFrame, what: str, max_rows: int = S.SMALL_TABLE_MAX_RO
     return rows
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
+def is_small(df: DataFrame, max_rows: int = S.SMALL_TABLE_MAX_ROWS) -> bool:
+    """Whether `df` has at most `max_rows` rows (remembered per plan)."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
 def broadcast_small(df: DataFrame, max_rows: int = S.SMALL_TABLE_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only when the row count is checked to be small.
 
     Beyond the bound the frame is returned unhinted, so the join falls back to
     a shuffle join (or to whatever adaptive execution picks at run time).
+    Use it on the small landed dimensions (team sheet, fixture sheet, form
+    questions); frames derived from them inherit their bound.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

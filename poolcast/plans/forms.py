@@ -263,7 +263,7 @@ def validate_forms(form_rows: DataFrame, form_headers: DataFrame, name_aliases:
                 .select(F.lit(LABEL_IN_TWO_TABS).alias("rule"), F.lit(None).cast("string").alias("tab"),
                         F.col("label").alias("detail"), "rows"))
 
-    positions = broadcast_small(registered.select("tab", "col_pos"))
+    positions = F.broadcast(registered.select("tab", "col_pos"))
     picks = (form_rows.select("tab", "row_pos", "picks").join(positions, "tab")
              .select("tab", "row_pos", F.get(F.col("picks"), F.col("col_pos")).alias("pick"))
              .where(F.char_length("pick") > opts.max_text))
@@ -339,3 +339,32 @@ def late_form_rows(form_rows: DataFrame, form_headers: DataFrame, matches: DataF
             .select("tab", "row_pos", "nombre", parse_form_time(F.col("submitted_at")).alias("submitted_utc"),
                     "deadline")
             .where(F.col("submitted_utc") > F.col("deadline")))
+
+
+# DuckDB check of `duplicate_form_copies`.
+DUPLICATE_FORM_COPIES_SQL = """
+SELECT tab, row_pos, count(*) AS copies FROM form_rows GROUP BY tab, row_pos HAVING count(*) > 1
+"""
+
+# DuckDB check of `email_submissions`.
+EMAIL_SUBMISSIONS_SQL = """
+WITH rows AS (SELECT DISTINCT ON (tab, row_pos) tab, row_pos, email, nombre FROM form_rows
+              WHERE email IS NOT NULL)
+SELECT email, count(*) AS sheet_rows, count(DISTINCT nombre) AS names FROM rows GROUP BY email
+"""
+
+# DuckDB check of `form_cells` (list positions count from 1 in DuckDB).
+FORM_CELLS_SQL = """
+WITH rows AS (SELECT DISTINCT ON (tab, row_pos) tab, row_pos, picks FROM form_rows)
+SELECT r.tab, r.row_pos, h.col_pos, h.label,
+       CASE WHEN h.col_pos < len(r.picks) THEN r.picks[h.col_pos + 1] END AS cell
+FROM rows r JOIN form_headers h ON h.tab = r.tab
+"""
+
+# DuckDB check of `submissions_by_day`.
+SUBMISSIONS_BY_DAY_SQL = """
+WITH rows AS (SELECT DISTINCT ON (tab, row_pos) tab, row_pos, submitted_at, email FROM form_rows)
+SELECT tab, CAST(try_strptime(submitted_at, '%d/%m/%Y %H:%M:%S') AS DATE) AS day,
+       count(*) AS submissions, count(*) FILTER (WHERE email = 'quiniela.admin@example.org') AS organizer
+FROM rows GROUP BY ALL
+"""

@@ -133,7 +133,7 @@ def match_hit_rate(scored: DataFrame) -> DataFrame:
 
 
 def points_by_stage(scored: DataFrame, matches: DataFrame) -> DataFrame:
-    stages = broadcast_small(matches.select("forms_match_id", "stage"))
+    stages = F.broadcast(matches.select("forms_match_id", "stage"))
     return (scored.join(stages, "forms_match_id", "left").groupBy("name", "stage")
             .agg(F.count("*").alias("picks"), F.sum("points").cast("bigint").alias("points")))
 
@@ -206,8 +206,8 @@ def rank_movement(scored: DataFrame, matches: DataFrame, zone: str = S.DISPLAY_T
 def points_changes(predictions: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Participants whose total differs between two sets of match outcomes."""
     submitted = predictions.where(F.col("spa_pred") != S.PENDING)
-    b = broadcast_small(before.select("forms_match_id", F.col("spa_outcome").alias("_before")))
-    a = broadcast_small(after.select("forms_match_id", F.col("spa_outcome").alias("_after")))
+    b = F.broadcast(before.select("forms_match_id", F.col("spa_outcome").alias("_before")))
+    a = F.broadcast(after.select("forms_match_id", F.col("spa_outcome").alias("_after")))
     both = submitted.join(b, "forms_match_id", "left").join(a, "forms_match_id", "left")
 
     def hit(c: str):
@@ -238,7 +238,7 @@ def unknown_picks(predictions: DataFrame, teams: DataFrame) -> DataFrame:
 
 def off_fixture_picks(predictions: DataFrame, outcomes: DataFrame, teams: DataFrame) -> DataFrame:
     names = broadcast_small(teams.select(F.col("spa_team").alias("spa_pred")).distinct())
-    sides = broadcast_small(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
+    sides = F.broadcast(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
     return (predictions.join(names, "spa_pred", "left_semi").join(sides, "forms_match_id", "left")
             .where(~F.col("spa_pred").eqNullSafe(F.col("spa_home_team"))
                    & ~F.col("spa_pred").eqNullSafe(F.col("spa_away_team")))
@@ -246,7 +246,7 @@ def off_fixture_picks(predictions: DataFrame, outcomes: DataFrame, teams: DataFr
 
 
 def pick_distribution(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    sides = broadcast_small(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
+    sides = F.broadcast(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
     p = F.col("spa_pred")
     pending = p == S.PENDING
     home = ~pending & (p == F.col("spa_home_team"))

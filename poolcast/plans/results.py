@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from poolcast.functions import payloads as P
 from poolcast.functions.outcomes import document_result
 from poolcast.operators.ordering import max_before
-from poolcast.operators.smallsets import broadcast_small
 from poolcast.plans.schedule import MATCH_COLUMNS
 
 
@@ -67,7 +66,8 @@ def due_matches(matches: DataFrame, as_of: str) -> DataFrame:
 
 def resolve_results(matches: DataFrame, parsed: DataFrame, as_of: str) -> DataFrame:
     """Per due match, the result of its lowest-seq resolving document up to `as_of`."""
-    due = broadcast_small(due_matches(matches, as_of).select("forms_match_id", "api_match_id"))
+    # Due matches are a subset of the stored fixtures, bounded by the fixture sheet.
+    due = F.broadcast(due_matches(matches, as_of).select("forms_match_id", "api_match_id"))
     yielding = (document_results(parsed)
                 .where((F.col("fetched_at") <= as_of_literal(as_of)) & F.col("doc_result").isNotNull())
                 .join(due, "api_match_id", "inner"))
@@ -79,7 +79,7 @@ def resolve_results(matches: DataFrame, parsed: DataFrame, as_of: str) -> DataFr
 
 def apply_results(matches: DataFrame, resolved: DataFrame) -> DataFrame:
     """Set `result` of the resolved matches; never inserts and never overwrites a result."""
-    updates = broadcast_small(resolved.select("forms_match_id", F.col("result").alias("_new")))
+    updates = F.broadcast(resolved.select("forms_match_id", F.col("result").alias("_new")))
     out = matches.join(updates, "forms_match_id", "left")
     return out.select(*[F.coalesce("result", "_new").alias("result") if c == "result" else F.col(c)
                         for c in MATCH_COLUMNS])
@@ -101,7 +101,7 @@ def overdue_matches(refreshed: DataFrame, result_payloads: DataFrame, as_of: str
 
 def result_conflicts(refreshed: DataFrame, parsed: DataFrame) -> DataFrame:
     """Documents (any time) whose yielded result contradicts a stored non-null result."""
-    stored = broadcast_small(refreshed.where(F.col("result").isNotNull())
+    stored = F.broadcast(refreshed.where(F.col("result").isNotNull())
                              .select("forms_match_id", "api_match_id", F.col("result").alias("stored_result")))
     return (document_results(parsed).where(F.col("doc_result").isNotNull())
             .join(stored, "api_match_id", "inner")
@@ -125,3 +125,14 @@ def late_payloads(result_payloads: DataFrame) -> DataFrame:
     lag = F.floor(F.col("newer_fetched_at").cast("double") - F.col("fetched_at").cast("double")).cast("bigint")
     return (with_max.where(F.col("fetched_at") < F.col("newer_fetched_at"))
             .select("seq", "api_match_id", "fetched_at", "newer_fetched_at", lag.alias("lag_seconds")))
+
+
+# DuckDB check of `late_payloads`: the running maximum over earlier arrivals.
+LATE_PAYLOADS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (seq) seq, api_match_id, fetched_at FROM result_payloads),
+w AS (SELECT *, max(fetched_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 AS newer_fetched_at FROM docs)
+SELECT seq, api_match_id, fetched_at, newer_fetched_at,
+       CAST(floor(epoch(newer_fetched_at) - epoch(fetched_at)) AS BIGINT) AS lag_seconds
+FROM w WHERE fetched_at < newer_fetched_at
+"""

@@ -164,3 +164,23 @@ def match_violations(matches: DataFrame, teams: DataFrame) -> DataFrame:
         checks.foreign_key(matches, "matches", key, "home_team_id", teams, "team_id"),
         checks.foreign_key(matches, "matches", key, "away_team_id", teams, "team_id"),
     ])
+
+
+# DuckDB check of `feed_matches`: every distinct fetch flattened per element.
+FEED_MATCHES_SQL = """
+WITH fetches AS (SELECT DISTINCT ON (fetched_at) fetched_at, matches FROM feed_docs)
+SELECT fetched_at, m.id AS api_match_id, TRY_CAST(m.utcDate AS TIMESTAMPTZ) AS date, m.status, m.stage,
+       m.homeTeam.name AS home_team, m.awayTeam.name AS away_team,
+       m.score.winner AS winner, m.score.duration AS duration
+FROM fetches, unnest(matches) AS u(m)
+"""
+
+# DuckDB check of `latest_feed_matches`: the newest fetch flattened.
+LATEST_FEED_MATCHES_SQL = """
+WITH fetches AS (SELECT DISTINCT ON (fetched_at) fetched_at, matches FROM feed_docs
+                 WHERE fetched_at = (SELECT max(fetched_at) FROM feed_docs))
+SELECT m.id AS api_match_id, TRY_CAST(m.utcDate AS TIMESTAMPTZ) AS date, m.status, m.stage,
+       m.homeTeam.name AS home_team, m.awayTeam.name AS away_team,
+       m.score.winner AS winner, m.score.duration AS duration
+FROM fetches, unnest(matches) AS u(m)
+"""

@@ -44,7 +44,8 @@ def score_pool(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
     unsettled match scores 0; comparison is exact text.
     """
     submitted = predictions.where(F.col("spa_pred") != S.PENDING)
-    small = broadcast_small(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team", "spa_outcome", "date"))
+    # One row per stored match: bounded by the fixture sheet.
+    small = F.broadcast(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team", "spa_outcome", "date"))
     scored = submitted.join(small, "forms_match_id", "left")
     return scored.select("forms_match_id", F.col("participant_id").cast("int"), "name", "spa_home_team",
                          "spa_away_team", "spa_pred", "spa_outcome",

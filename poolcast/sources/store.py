@@ -10,6 +10,7 @@ leaves the previous versions readable. One writer at a time is assumed.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,6 +77,35 @@ class TableStore:
 
     # ---- writes -------------------------------------------------------------
 
+    def stage(self, name: str, df: DataFrame, order: list[Column | str] | None = None) -> str:
+        """Write `df` as a new, not yet current, folder of table `name`; return its path.
+
+        Staged data can be read back and checked before `commit` makes it current.
+        """
+        schema = self.schemas[name]
+        out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        if order:
+            out = out.orderBy(*order)
+        path = os.path.join(self.root, name, f"v{self.version() + 1:06d}-{uuid.uuid4().hex[:8]}")
+        out.write.mode("errorifexists").parquet(path)
+        return path
+
+    def read_staged(self, name: str, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(path)
+
+    def commit(self, staged: dict[str, str], append: bool = False) -> int:
+        """Make staged folders current, all in one manifest entry written last."""
+        current = self._load()
+        version = self.version() + 1
+        entries = []
+        for name, path in staged.items():
+            previous = current.get(name, (0, []))[1] if append else []
+            entries.append((version, name, previous + [path]))
+        (self.spark.createDataFrame(entries, _MANIFEST).coalesce(1).write.mode("errorifexists")
+         .json(os.path.join(self._manifest_dir(), f"v{version:06d}")))
+        self._current = None
+        return version
+
     def publish(self, tables: dict[str, DataFrame], order: dict[str, list[Column | str]] | None = None,
                 append: bool = False) -> int:
         """Write each table as a new version and make them all current together.
@@ -85,19 +115,14 @@ class TableStore:
         written files are in that order.
         """
         order = order or {}
-        current = self._load()
+        return self.commit({n: self.stage(n, df, order.get(n)) for n, df in tables.items()}, append=append)
+
+    def adopt(self, other: "TableStore", names: list[str] | tuple[str, ...]) -> int:
+        """Make the current versions of `other`'s tables current here, in one entry."""
+        theirs = other._load()
         version = self.version() + 1
-        entries = []
-        for name, df in tables.items():
-            schema = self.schemas[name]
-            out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-            if name in order:
-                out = out.orderBy(*order[name])
-            path = os.path.join(self.root, name, f"v{version:06d}")
-            out.write.mode("errorifexists").parquet(path)
-            previous = current.get(name, (0, []))[1] if append else []
-            entries.append((version, name, previous + [path]))
-        (self.spark.createDataFrame(entries, _MANIFEST).coalesce(1).write.mode("errorifexists")
+        rows = [(version, n, theirs[n][1]) for n in names if n in theirs]
+        (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("errorifexists")
          .json(os.path.join(self._manifest_dir(), f"v{version:06d}")))
         self._current = None
         return version
