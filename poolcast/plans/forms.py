@@ -167,12 +167,13 @@ def answer_cells(form_rows: DataFrame, name_aliases: DataFrame, questions: list[
         by_tab.setdefault(q.tab, []).append(q)
 
     def picked(tab_questions: list[Question], fix: bool) -> Column:
-        cells = []
-        for q in tab_questions:
-            cell = F.get(F.col("picks"), F.lit(q.col_pos))
-            cells.append(F.struct(F.lit(q.label).alias("label"), (_fix(cell, opts.group_fixes) if fix else cell)
-                                  .alias("pick")))
-        return F.array(*cells)
+        cells = [F.get(F.col("picks"), F.lit(q.col_pos)) for q in tab_questions]
+        return F.array(*[_fix(c, opts.group_fixes) if fix else c for c in cells])
+
+    def by_tab_case(make) -> Column:
+        tabs = list(by_tab)
+        return reduce(lambda acc, t: acc.when(F.col("tab") == t, make(t)), tabs[1:],
+                      F.when(F.col("tab") == tabs[0], make(tabs[0])))
 
     parts = []
     group_q = by_tab.get(opts.group_tab, [])
@@ -189,9 +190,11 @@ def answer_cells(form_rows: DataFrame, name_aliases: DataFrame, questions: list[
     if not parts:
         return form_rows.sparkSession.createDataFrame(
             [], "key string, tab string, row_pos bigint, label string, pick string")
+    # Answers travel as plain string arrays; labels are attached by position after the shuffle.
     rows = reduce(DataFrame.unionByName, parts).dropDuplicates(["tab", "row_pos"])
-    return (rows.select("key", "tab", "row_pos", F.explode("answers").alias("a"))
-            .select("key", "tab", "row_pos", F.col("a.label").alias("label"), F.col("a.pick").alias("pick")))
+    labels = by_tab_case(lambda t: F.array(*[F.lit(q.label) for q in by_tab[t]]))
+    return (rows.select("key", "tab", "row_pos", F.posexplode("answers").alias("i", "pick"))
+            .select("key", "tab", "row_pos", F.element_at(labels, F.col("i") + 1).alias("label"), "pick"))
 
 
 def candidate_predictions(participants: DataFrame, cells: DataFrame, team_sheet: DataFrame,

@@ -77,9 +77,9 @@ def score_pool(store: TableStore) -> None:
     """Rewrite `scored` and `leaderboard`; the leaderboard is summed from the written scored table."""
     predictions = scoring.with_names(store.read("predictions"), store.read("participants"))
     outcomes = scoring.match_outcomes(store.read("matches"), store.read("teams"))
-    scored_path = store.stage("scored", scoring.score_pool(predictions, outcomes), scoring.SCORED_ORDER)
+    scored_path = store.stage("scored", scoring.score_pool(predictions, outcomes), scoring.scored_order())
     scored = store.read_staged("scored", scored_path)
-    board_path = store.stage("leaderboard", scoring.leaderboard(scored), scoring.LEADERBOARD_ORDER)
+    board_path = store.stage("leaderboard", scoring.leaderboard(scored), scoring.leaderboard_order())
     store.commit({"scored": scored_path, "leaderboard": board_path})
 
 

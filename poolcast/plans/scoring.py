@@ -61,5 +61,11 @@ def leaderboard(scored: DataFrame) -> DataFrame:
     return participant_totals(scored).select("name", "total_points")
 
 
-SCORED_ORDER = [F.col("participant_id"), F.col("date"), F.col("forms_match_id")]
-LEADERBOARD_ORDER = [F.col("total_points").desc(), F.col("name")]
+def scored_order() -> list:
+    """The written order of `scored`: participant, then kick-off, then match."""
+    return [F.col("participant_id"), F.col("date"), F.col("forms_match_id")]
+
+
+def leaderboard_order() -> list:
+    """The written order of `leaderboard`: points descending, then name."""
+    return [F.col("total_points").desc(), F.col("name")]
