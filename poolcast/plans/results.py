@@ -21,6 +21,12 @@ def as_of_literal(as_of: str):
     return F.lit(as_of).cast("timestamp")
 
 
+def whole_units_between(later: str, earlier: str, unit_micros: int):
+    """(later - earlier) in whole units, rounded down, from exact microsecond counts."""
+    diff = F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))
+    return F.floor(diff / F.lit(unit_micros)).cast("bigint")
+
+
 def distinct_payloads(result_payloads: DataFrame) -> DataFrame:
     """Landed copies share `seq` and are identical; keep one of each."""
     return result_payloads.dropDuplicates(["seq"])
@@ -112,7 +118,7 @@ def result_conflicts(refreshed: DataFrame, parsed: DataFrame) -> DataFrame:
 def settlement_lag(matches: DataFrame, resolved: DataFrame, result_payloads: DataFrame) -> DataFrame:
     """For each match the refresh settles, minutes from kick-off to the deciding request."""
     decided = distinct_payloads(result_payloads).select("seq", F.col("fetched_at").alias("decided_at"))
-    lag = F.floor((F.col("decided_at").cast("double") - F.col("date").cast("double")) / 60).cast("bigint")
+    lag = whole_units_between("decided_at", "date", 60_000_000)
     return (resolved.select("forms_match_id", "seq").join(decided, "seq", "inner")
             .join(matches.select("forms_match_id", "date"), "forms_match_id", "inner")
             .select("forms_match_id", "date", "decided_at", lag.alias("lag_minutes")))
@@ -122,7 +128,7 @@ def late_payloads(result_payloads: DataFrame) -> DataFrame:
     """Documents that landed after documents requested later (out of time order)."""
     docs = distinct_payloads(result_payloads).select("seq", "api_match_id", "fetched_at")
     with_max = max_before(docs, [F.col("seq")], "fetched_at", "newer_fetched_at")
-    lag = F.floor(F.col("newer_fetched_at").cast("double") - F.col("fetched_at").cast("double")).cast("bigint")
+    lag = whole_units_between("newer_fetched_at", "fetched_at", 1_000_000)
     return (with_max.where(F.col("fetched_at") < F.col("newer_fetched_at"))
             .select("seq", "api_match_id", "fetched_at", "newer_fetched_at", lag.alias("lag_seconds")))
 
