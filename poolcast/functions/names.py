@@ -14,6 +14,7 @@ _OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
 _RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
 _STARTS_CASED = rf"^[{_CASED}]"
+_LETTERS_AND_SPACES = rf"^[{_CASED} ]*$"
 
 
 def strip_outer_space(c: Column) -> Column:
@@ -30,7 +31,9 @@ def title_case(c: Column) -> Column:
     """
     runs = F.regexp_extract_all(c, F.lit(_RUNS), 0)
     cased = F.transform(runs, lambda r: F.when(r.rlike(_STARTS_CASED), F.initcap(r)).otherwise(r))
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    # Words of cased letters separated by plain spaces need no splitting: initcap alone is exact.
+    return (F.when(c.rlike(_LETTERS_AND_SPACES), F.initcap(c))
+            .when(c.isNotNull(), F.array_join(cased, "")))
 
 
 def clean_name(c: Column) -> Column:

@@ -155,26 +155,28 @@ def _fix(c: Column, fixes: tuple[tuple[str, str], ...]) -> Column:
     return out
 
 
-def answer_cells(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Question],
-                 opts: FormOptions = DEFAULT) -> DataFrame:
-    """Answers of registered questions as (key, label, pick, tab, row_pos).
-
-    The key is the cleaned name for group rows and the raw name for knockout
-    rows, which is how each is matched to a participant.
-    """
+def _by_tab(questions: list[Question]) -> dict[str, list[Question]]:
     by_tab: dict[str, list[Question]] = {}
     for q in questions:
         by_tab.setdefault(q.tab, []).append(q)
+    return by_tab
+
+
+def answer_rows(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Question],
+                opts: FormOptions = DEFAULT) -> DataFrame:
+    """Distinct sheet rows reduced to (key, tab, row_pos, answers of registered questions).
+
+    The key is the cleaned name for group rows and the raw name for knockout
+    rows, which is how each is matched to a participant. Answers travel as
+    plain string arrays (free-text comments are dropped before the shuffle);
+    labels are attached by position when the rows are exploded.
+    """
+    by_tab = _by_tab(questions)
 
     def picked(tab_questions: list[Question], fix: bool) -> Column:
         cells = [F.get(F.col("picks"), F.lit(q.col_pos)) for q in tab_questions]
         return F.array(*[_fix(c, opts.group_fixes) if fix else c for c in cells])
 
-    def by_tab_case(make) -> Column:
-        tabs = list(by_tab)
-        return reduce(lambda acc, t: acc.when(F.col("tab") == t, make(t)), tabs[1:],
-                      F.when(F.col("tab") == tabs[0], make(tabs[0])))
-
     parts = []
     group_q = by_tab.get(opts.group_tab, [])
     if group_q:
@@ -189,12 +191,50 @@ def answer_cells(form_rows: DataFrame, name_aliases: DataFrame, questions: list[
         parts.append(ko.select(F.col("nombre").alias("key"), "tab", "row_pos", answers.alias("answers")))
     if not parts:
         return form_rows.sparkSession.createDataFrame(
-            [], "key string, tab string, row_pos bigint, label string, pick string")
-    # Answers travel as plain string arrays; labels are attached by position after the shuffle.
-    rows = reduce(DataFrame.unionByName, parts).dropDuplicates(["tab", "row_pos"])
-    labels = by_tab_case(lambda t: F.array(*[F.lit(q.label) for q in by_tab[t]]))
-    return (rows.select("key", "tab", "row_pos", F.posexplode("answers").alias("i", "pick"))
-            .select("key", "tab", "row_pos", F.element_at(labels, F.col("i") + 1).alias("label"), "pick"))
+            [], "key string, tab string, row_pos bigint, answers array<string>")
+    return reduce(DataFrame.unionByName, parts).dropDuplicates(["tab", "row_pos"])
+
+
+def _explode_answers(rows: DataFrame, questions: list[Question], keep: list[str]) -> DataFrame:
+    by_tab = _by_tab(questions)
+    if not by_tab:
+        return rows.select(*keep, F.lit(None).cast("string").alias("label"),
+                           F.lit(None).cast("string").alias("pick")).where(F.lit(False))
+    tabs = list(by_tab)
+    labels = reduce(lambda acc, t: acc.when(F.col("tab") == t, F.array(*[F.lit(q.label) for q in by_tab[t]])),
+                    tabs[1:], F.when(F.col("tab") == tabs[0], F.array(*[F.lit(q.label) for q in by_tab[tabs[0]]])))
+    return (rows.select(*keep, "tab", labels.alias("_labels"), F.posexplode("answers").alias("_i", "pick"))
+            .select(*keep, F.element_at("_labels", F.col("_i") + 1).alias("label"), "pick"))
+
+
+def answer_cells(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Question],
+                 opts: FormOptions = DEFAULT) -> DataFrame:
+    """Answers of registered questions as (key, tab, row_pos, label, pick)."""
+    rows = answer_rows(form_rows, name_aliases, questions, opts)
+    return _explode_answers(rows, questions, ["key", "tab", "row_pos"])
+
+
+def _translate(picks: DataFrame, team_sheet: DataFrame) -> DataFrame:
+    teams = broadcast_small(team_sheet.select(F.col("spa_team").alias("pick"), "eng_team"))
+    translated = picks.join(teams, "pick", "left")
+    eng = F.coalesce(F.col("eng_team"), F.when(F.col("pick") == S.DRAW_ES, F.lit(S.DRAW_EN)), F.lit(S.PENDING))
+    return translated.select("participant_id", "name", "forms_match_id", eng.alias("eng_pred"),
+                             F.coalesce(F.col("pick"), F.lit(S.PENDING)).alias("spa_pred"))
+
+
+def submitted_predictions(participants: DataFrame, rows: DataFrame, team_sheet: DataFrame,
+                          questions: list[Question]) -> DataFrame:
+    """The predictions whose pick is not pending, without building the full grid.
+
+    Sheet rows are matched to participants by name at row level (about six
+    rows per participant), then exploded; unanswered questions never become
+    rows. Equals the full predictions minus the `Pendiente` rows.
+    """
+    named = rows.join(participants.select(F.col("name").alias("key"), "participant_id"), "key", "inner")
+    cells = _explode_answers(named.withColumnRenamed("key", "name"), questions, ["participant_id", "name"])
+    submitted = (cells.where(F.col("pick").isNotNull() & (F.col("pick") != S.PENDING))
+                 .withColumnRenamed("label", "forms_match_id"))
+    return _translate(submitted, team_sheet)
 
 
 def candidate_predictions(participants: DataFrame, cells: DataFrame, team_sheet: DataFrame,
@@ -207,12 +247,7 @@ def candidate_predictions(participants: DataFrame, cells: DataFrame, team_sheet:
     labels = F.array(*[F.lit(q.label) for q in questions]) if questions else F.array().cast("array<string>")
     grid = participants.select("participant_id", "name", F.explode(labels).alias("forms_match_id"))
     answers = cells.select(F.col("key").alias("name"), F.col("label").alias("forms_match_id"), "pick")
-    picks = grid.join(answers, ["name", "forms_match_id"], "left")
-    teams = broadcast_small(team_sheet.select(F.col("spa_team").alias("pick"), "eng_team"))
-    translated = picks.join(teams, "pick", "left")
-    eng = F.coalesce(F.col("eng_team"), F.when(F.col("pick") == S.DRAW_ES, F.lit(S.DRAW_EN)), F.lit(S.PENDING))
-    return translated.select("participant_id", "name", "forms_match_id", eng.alias("eng_pred"),
-                             F.coalesce(F.col("pick"), F.lit(S.PENDING)).alias("spa_pred"))
+    return _translate(grid.join(answers, ["name", "forms_match_id"], "left"), team_sheet)
 
 
 @dataclass
@@ -221,6 +256,7 @@ class PredictionLoad:
 
     participants: DataFrame
     predictions: DataFrame  # carries `name` next to the stored columns
+    submitted: DataFrame  # the predictions that are not pending, built without the full grid
     questions: list[Question]
 
 
@@ -228,8 +264,10 @@ def build_predictions(form_rows: DataFrame, form_headers: DataFrame, name_aliase
                       team_sheet: DataFrame, matches: DataFrame, opts: FormOptions = DEFAULT) -> PredictionLoad:
     questions = registered_questions(form_headers, matches)
     participants = load_participants(form_rows, name_aliases, opts)
-    cells = answer_cells(form_rows, name_aliases, questions, opts)
-    return PredictionLoad(participants, candidate_predictions(participants, cells, team_sheet, questions), questions)
+    rows = answer_rows(form_rows, name_aliases, questions, opts)
+    cells = _explode_answers(rows, questions, ["key", "tab", "row_pos"])
+    return PredictionLoad(participants, candidate_predictions(participants, cells, team_sheet, questions),
+                          submitted_predictions(participants, rows, team_sheet, questions), questions)
 
 
 def predictions_table(load: PredictionLoad) -> DataFrame:

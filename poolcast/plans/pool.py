@@ -66,9 +66,14 @@ class Pool:
     def outcomes_before_refresh(self) -> DataFrame:
         return scoring.match_outcomes(self.matches, self.teams)
 
+    @property
+    def submitted(self) -> DataFrame:
+        """Predictions that are not pending: what scoring reads."""
+        return self.prediction_load.submitted
+
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.score_pool(self.predictions, self.outcomes)
+        return scoring.score_pool(self.submitted, self.outcomes)
 
     @cached_property
     def leaderboard(self) -> DataFrame:

@@ -221,13 +221,18 @@ def points_changes(predictions: DataFrame, before: DataFrame, after: DataFrame)
 
 # ---- pick audits (on predictions) -------------------------------------------
 
-def pending_picks(participants: DataFrame, predictions: DataFrame) -> DataFrame:
-    counts = predictions.groupBy("participant_id").agg(
-        F.count(F.when(F.col("spa_pred") == S.PENDING, True)).alias("pending"),
-        F.count(F.when(F.col("spa_pred") != S.PENDING, True)).alias("submitted"))
+def pending_picks(participants: DataFrame, submitted: DataFrame, questions: int) -> DataFrame:
+    """Per participant, registered questions still pending and answered.
+
+    Counted from the submitted picks only: pending is the number of registered
+    questions minus the submitted ones, so the full participant x question
+    grid is never built.
+    """
+    counts = submitted.groupBy("participant_id").agg(F.count("*").alias("submitted"))
+    done = F.coalesce("submitted", F.lit(0)).cast("bigint")
     return (participants.join(counts, "participant_id", "left")
-            .select("participant_id", "name", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
-                    F.coalesce("submitted", F.lit(0)).cast("bigint").alias("submitted")))
+            .select("participant_id", "name", (F.lit(questions) - done).cast("bigint").alias("pending"),
+                    done.alias("submitted")))
 
 
 def unknown_picks(predictions: DataFrame, teams: DataFrame) -> DataFrame:

@@ -242,17 +242,17 @@ def load_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def pending_picks(spark: SparkSession, path: str) -> DataFrame:
     pool = _pool(spark, path)
-    return reports.pending_picks(pool.participants, pool.predictions)
+    return reports.pending_picks(pool.participants, pool.submitted, len(pool.prediction_load.questions))
 
 
 def unknown_picks(spark: SparkSession, path: str) -> DataFrame:
     pool = _pool(spark, path)
-    return reports.unknown_picks(pool.predictions, pool.teams)
+    return reports.unknown_picks(pool.submitted, pool.teams)
 
 
 def off_fixture_picks(spark: SparkSession, path: str) -> DataFrame:
     pool = _pool(spark, path)
-    return reports.off_fixture_picks(pool.predictions, pool.outcomes_before_refresh, pool.teams)
+    return reports.off_fixture_picks(pool.submitted, pool.outcomes_before_refresh, pool.teams)
 
 
 def pick_distribution(spark: SparkSession, path: str) -> DataFrame:
