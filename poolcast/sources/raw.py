@@ -15,6 +15,12 @@ def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[name]).parquet(path)
 
 
+def read_sheet_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a hand-kept sheet (team or fixture sheet) exported as UTF-8 CSV with a header row."""
+    return (spark.read.schema(schemas.RAW[name]).option("header", True).option("encoding", "UTF-8")
+            .option("mode", "FAILFAST").csv(path))
+
+
 @dataclass
 class RawInputs:
     """The seven raw inputs of one pool, found as `<name>.parquet` under a folder."""

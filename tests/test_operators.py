@@ -133,3 +133,15 @@ def test_elimination_matches_enumeration(spark):
     scored = spark.createDataFrame(rows, schemas.SCORED)
     got = {r.name: not r.eliminated for r in elimination.eliminated_participants(scored).collect()}
     assert got == _brute_alive(current, picks, open_ids)
+
+
+def test_sheets_round_trip_through_csv(spark, sf_small):
+    from poolcast.sources.raw import read_sheet_csv
+
+    raw = RawInputs(spark, sf_small)
+    for name in ("team_sheet", "fixture_sheet"):
+        folder = tempfile.mkdtemp(prefix=f"pool-{name}-", dir="/tmp")
+        (raw.table(name).write.mode("overwrite").option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/csv"))
+        back = read_sheet_csv(spark, f"{folder}/csv", name)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, raw.table(name).collect()))
