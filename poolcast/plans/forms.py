@@ -143,7 +143,7 @@ def lost_knockout_rows(form_rows: DataFrame, name_aliases: DataFrame, opts: Form
     """Knockout sheet rows whose raw name equals no participant name (dropped silently)."""
     names = roster(form_rows, name_aliases, opts).select(F.col("name").alias("nombre"))
     ko = distinct_sheet_rows(form_rows.where(F.col("tab") != opts.group_tab).select("tab", "row_pos", "nombre"))
-    return ko.join(names, "nombre", "left_anti").select("tab", "row_pos", "nombre")
+    return ko.join(names.hint("merge"), "nombre", "left_anti").select("tab", "row_pos", "nombre")
 
 
 # ---- predictions ------------------------------------------------------------
@@ -230,7 +230,8 @@ def submitted_predictions(participants: DataFrame, rows: DataFrame, team_sheet:
     rows per participant), then exploded; unanswered questions never become
     rows. Equals the full predictions minus the `Pendiente` rows.
     """
-    named = rows.join(participants.select(F.col("name").alias("key"), "participant_id"), "key", "inner")
+    roster = participants.select(F.col("name").alias("key"), "participant_id").hint("merge")
+    named = rows.join(roster, "key", "inner")
     cells = _explode_answers(named.withColumnRenamed("key", "name"), questions, ["participant_id", "name"])
     submitted = (cells.where(F.col("pick").isNotNull() & (F.col("pick") != S.PENDING))
                  .withColumnRenamed("label", "forms_match_id"))
@@ -247,7 +248,8 @@ def candidate_predictions(participants: DataFrame, cells: DataFrame, team_sheet:
     labels = F.array(*[F.lit(q.label) for q in questions]) if questions else F.array().cast("array<string>")
     grid = participants.select("participant_id", "name", F.explode(labels).alias("forms_match_id"))
     answers = cells.select(F.col("key").alias("name"), F.col("label").alias("forms_match_id"), "pick")
-    return _translate(grid.join(answers, ["name", "forms_match_id"], "left"), team_sheet)
+    # Both sides grow with the participants: never broadcast (size estimates ignore the explode).
+    return _translate(grid.join(answers.hint("merge"), ["name", "forms_match_id"], "left"), team_sheet)
 
 
 @dataclass

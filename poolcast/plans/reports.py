@@ -120,7 +120,7 @@ def pick_matrix(scored: DataFrame, first: str | None = None, last: str | None =
     cells = (checked.groupBy("name").agg(F.map_from_entries(F.collect_list(
         F.struct("forms_match_id", F.struct("code", "points")))).alias("cells")))
     names = scored.select("name").distinct()
-    cells = names.join(cells, "name", "left")
+    cells = names.join(cells.hint("merge"), "name", "left")
     columns = F.array(*[F.struct(F.lit(m).alias("id"), F.lit(o).cast("int").alias("orden")) for o, m in sliced]) \
         if sliced else F.array().cast("array<struct<id:string,orden:int>>")
     grid = cells.select("name", "cells", F.explode(columns).alias("c"))
@@ -238,7 +238,7 @@ def pending_picks(participants: DataFrame, submitted: DataFrame, questions: int)
     """
     counts = submitted.groupBy("participant_id").agg(F.count("*").alias("submitted"))
     done = F.coalesce("submitted", F.lit(0)).cast("bigint")
-    return (participants.join(counts, "participant_id", "left")
+    return (participants.join(counts.hint("merge"), "participant_id", "left")
             .select("participant_id", "name", (F.lit(questions) - done).cast("bigint").alias("pending"),
                     done.alias("submitted")))
 

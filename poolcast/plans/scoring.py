@@ -34,7 +34,7 @@ def with_names(predictions: DataFrame, participants: DataFrame) -> DataFrame:
     """Attach participant names to stored predictions (a shuffle join on the id)."""
     if "name" in predictions.columns:
         return predictions
-    return predictions.join(participants.select("participant_id", "name"), "participant_id", "left")
+    return predictions.join(participants.select("participant_id", "name").hint("merge"), "participant_id", "left")
 
 
 def score_pool(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
