@@ -216,3 +216,45 @@ def explorer_fecha(ts: datetime) -> str:
 
 AS_OF = datetime(2030, 7, 13, tzinfo=timezone.utc)
 ONE_MINUTE = timedelta(minutes=1)
+
+
+def local_day(ts: datetime):
+    return pd.Timestamp(ts).tz_convert("America/Mexico_City").date()
+
+
+def explorer_rows(scored_rows: list[dict]) -> dict[tuple[str, str], tuple]:
+    out = {}
+    by_name: dict[str, list[dict]] = {}
+    for s in scored_rows:
+        by_name.setdefault(s["name"], []).append(s)
+    for name, rows in by_name.items():
+        for i, s in enumerate(sorted(rows, key=lambda s: (s["date"], s["forms_match_id"])), start=1):
+            partido = None if s["spa_home_team"] is None or s["spa_away_team"] is None else \
+                f'{s["spa_home_team"]} vs {s["spa_away_team"]}'
+            out[(name, s["forms_match_id"])] = (explorer_fecha(s["date"]), partido, s["spa_pred"], s["spa_outcome"],
+                                                s["points"], "Grupos" if i <= 72 else "Partidos de Eliminación")
+    return out
+
+
+def standings_by_matchday(scored_rows: list[dict], refreshed: dict[str, dict]) -> dict[tuple[str, object], tuple]:
+    days = sorted({local_day(m["date"]) for m in refreshed.values() if m["result"] is not None})
+    names = {s["name"] for s in scored_rows}
+    out = {}
+    for d in days:
+        pts = {n: 0 for n in names}
+        for s in scored_rows:
+            if local_day(s["date"]) <= d:
+                pts[s["name"]] += s["points"]
+        for n, p in pts.items():
+            out[(n, d)] = (p, 1 + sum(1 for v in pts.values() if v > p))
+    return out
+
+
+def max_possible(scored_rows: list[dict]) -> dict[str, tuple]:
+    out: dict[str, list[int]] = {}
+    for s in scored_rows:
+        cur = out.setdefault(s["name"], [0, 0])
+        cur[0] += s["points"]
+        if s["spa_outcome"] is None and s["spa_pred"] in (s["spa_home_team"], s["spa_away_team"], DRAW_ES):
+            cur[1] += 1
+    return {n: (c, o, c + o) for n, (c, o) in out.items()}
