@@ -30,6 +30,7 @@ from poolcast.functions.timefmt import parse_form_day, parse_form_time
 from poolcast.operators import checks
 from poolcast.operators.ordering import number_rows
 from poolcast.operators.smallsets import broadcast_small, collect_small
+from poolcast.session import workspace
 
 NULL_NAME = "null_name"
 LONG_NAME = "long_name"
@@ -164,35 +165,46 @@ def _by_tab(questions: list[Question]) -> dict[str, list[Question]]:
 
 def answer_rows(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Question],
                 opts: FormOptions = DEFAULT) -> DataFrame:
-    """Distinct sheet rows reduced to (key, tab, row_pos, answers of registered questions).
+    """Every distinct sheet row as (key, tab, row_pos, answers of registered questions).
 
     The key is the cleaned name for group rows and the raw name for knockout
-    rows, which is how each is matched to a participant. Answers travel as
-    plain string arrays (free-text comments are dropped before the shuffle);
-    labels are attached by position when the rows are exploded.
+    rows, which is how each is matched to a participant. Rows of tabs without
+    registered questions are kept with no answers, since the name rules still
+    apply to them. Answers travel as plain string arrays (free-text comments
+    are dropped before the shuffle); labels are attached by position when the
+    rows are exploded.
     """
     by_tab = _by_tab(questions)
+    none = F.array().cast("array<string>")
 
     def picked(tab_questions: list[Question], fix: bool) -> Column:
         cells = [F.get(F.col("picks"), F.lit(q.col_pos)) for q in tab_questions]
         return F.array(*[_fix(c, opts.group_fixes) if fix else c for c in cells])
 
-    parts = []
     group_q = by_tab.get(opts.group_tab, [])
-    if group_q:
-        named = named_group_rows(form_rows, name_aliases, opts, keep=["picks"])
-        parts.append(named.select(F.col("name").alias("key"), "tab", "row_pos",
-                                  picked(group_q, True).alias("answers")))
+    named = named_group_rows(form_rows, name_aliases, opts, keep=["picks"])
+    group = named.select(F.col("name").alias("key"), "tab", "row_pos",
+                         (picked(group_q, True) if group_q else none).alias("answers"))
     ko_tabs = [t for t in by_tab if t != opts.group_tab]
-    if ko_tabs:
-        ko = form_rows.where(F.col("tab").isin(ko_tabs))
-        answers = reduce(lambda acc, t: acc.when(F.col("tab") == t, picked(by_tab[t], False)),
-                         ko_tabs[1:], F.when(F.col("tab") == ko_tabs[0], picked(by_tab[ko_tabs[0]], False)))
-        parts.append(ko.select(F.col("nombre").alias("key"), "tab", "row_pos", answers.alias("answers")))
-    if not parts:
-        return form_rows.sparkSession.createDataFrame(
-            [], "key string, tab string, row_pos bigint, answers array<string>")
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(["tab", "row_pos"])
+    answers = none
+    for t in ko_tabs:
+        answers = F.when(F.col("tab") == t, picked(by_tab[t], False)).otherwise(answers)
+    ko = form_rows.where(F.col("tab") != opts.group_tab).select(
+        F.col("nombre").alias("key"), "tab", "row_pos", answers.alias("answers"))
+    return group.unionByName(ko).dropDuplicates(["tab", "row_pos"])
+
+
+def prepared_rows(form_rows: DataFrame, form_headers: DataFrame, name_aliases: DataFrame, matches: DataFrame,
+                  opts: FormOptions = DEFAULT) -> tuple[list[Question], DataFrame]:
+    """Registered questions and the answer rows, cleaned and de-duplicated once.
+
+    The rows are checkpointed to the shared checkpoint folder, so validation,
+    the roster and the predictions all read one materialized copy instead of
+    cleaning names and shuffling the sheet again for each.
+    """
+    workspace(form_rows.sparkSession)
+    questions = registered_questions(form_headers, matches)
+    return questions, answer_rows(form_rows, name_aliases, questions, opts).checkpoint(eager=True)
 
 
 def _explode_answers(rows: DataFrame, questions: list[Question], keep: list[str]) -> DataFrame:
@@ -203,7 +215,8 @@ def _explode_answers(rows: DataFrame, questions: list[Question], keep: list[str]
     tabs = list(by_tab)
     labels = reduce(lambda acc, t: acc.when(F.col("tab") == t, F.array(*[F.lit(q.label) for q in by_tab[t]])),
                     tabs[1:], F.when(F.col("tab") == tabs[0], F.array(*[F.lit(q.label) for q in by_tab[tabs[0]]])))
-    return (rows.select(*keep, "tab", labels.alias("_labels"), F.posexplode("answers").alias("_i", "pick"))
+    carried = keep if "tab" in keep else [*keep, "tab"]
+    return (rows.select(*carried, labels.alias("_labels"), F.posexplode("answers").alias("_i", "pick"))
             .select(*keep, F.element_at("_labels", F.col("_i") + 1).alias("label"), "pick"))
 
 
@@ -262,11 +275,19 @@ class PredictionLoad:
     questions: list[Question]
 
 
+def participants_from_rows(rows: DataFrame, opts: FormOptions = DEFAULT) -> DataFrame:
+    """Participants from answer rows: distinct group names numbered by first appearance."""
+    first = (rows.where(F.col("tab") == opts.group_tab).groupBy(F.col("key").alias("name"))
+             .agg(F.min("row_pos").alias("first_pos")))
+    ranked = number_rows(first, [F.col("first_pos"), F.col("name")], "participant_id", start=0)
+    return ranked.select(F.col("participant_id").cast("int"), "name")
+
+
 def build_predictions(form_rows: DataFrame, form_headers: DataFrame, name_aliases: DataFrame,
-                      team_sheet: DataFrame, matches: DataFrame, opts: FormOptions = DEFAULT) -> PredictionLoad:
-    questions = registered_questions(form_headers, matches)
-    participants = load_participants(form_rows, name_aliases, opts)
-    rows = answer_rows(form_rows, name_aliases, questions, opts)
+                      team_sheet: DataFrame, matches: DataFrame, opts: FormOptions = DEFAULT,
+                      prepared: tuple[list[Question], DataFrame] | None = None) -> PredictionLoad:
+    questions, rows = prepared or prepared_rows(form_rows, form_headers, name_aliases, matches, opts)
+    participants = participants_from_rows(rows, opts)
     cells = _explode_answers(rows, questions, ["key", "tab", "row_pos"])
     return PredictionLoad(participants, candidate_predictions(participants, cells, team_sheet, questions),
                           submitted_predictions(participants, rows, team_sheet, questions), questions)
@@ -279,40 +300,43 @@ def predictions_table(load: PredictionLoad) -> DataFrame:
 # ---- validation -------------------------------------------------------------
 
 def validate_forms(form_rows: DataFrame, form_headers: DataFrame, name_aliases: DataFrame,
-                   matches: DataFrame, opts: FormOptions = DEFAULT) -> DataFrame:
-    """Every condition that makes the predictions reload refuse to write.
+                   matches: DataFrame, opts: FormOptions = DEFAULT,
+                   prepared: tuple[list[Question], DataFrame] | None = None) -> DataFrame:
+    """Every condition that makes the predictions reload refuse to write."""
+    questions, rows = prepared or (registered_questions(form_headers, matches),
+                                   answer_rows(form_rows, name_aliases,
+                                               registered_questions(form_headers, matches), opts))
+    return form_violations(rows, questions, opts)
+
+
+def form_violations(rows: DataFrame, questions: list[Question], opts: FormOptions = DEFAULT) -> DataFrame:
+    """The form rules over de-duplicated answer rows.
 
     Only counting aggregations run here (no per-name collection), so a name
     that repeats on a third of all rows costs no more than any other.
     """
+    spark = rows.sparkSession
     out = "rule string, tab string, detail string, rows bigint"
-    named = named_group_rows(form_rows, name_aliases, opts).select("tab", "row_pos", "name")
-    per_name = named.groupBy("tab", "name").agg(F.countDistinct("row_pos").alias("rows"))
-    null_name = (per_name.where(F.col("name").isNull())
+    is_group = F.col("tab") == opts.group_tab
+    per_name = rows.where(is_group).groupBy("tab", "key").agg(F.count("*").alias("rows"))
+    null_name = (per_name.where(F.col("key").isNull())
                  .select(F.lit(NULL_NAME).alias("rule"), "tab", F.lit(None).cast("string").alias("detail"), "rows"))
-    long_name = (per_name.where(F.char_length("name") > opts.max_text)
-                 .select(F.lit(LONG_NAME).alias("rule"), "tab", F.col("name").alias("detail"), "rows"))
-    repeated_group = (per_name.where(F.col("name").isNotNull() & (F.col("rows") > 1))
-                      .select(F.lit(REPEATED_NAME).alias("rule"), "tab", F.col("name").alias("detail"), "rows"))
-    repeated_ko = (form_rows.where(F.col("tab") != opts.group_tab)
-                   .groupBy("tab", "nombre").agg(F.countDistinct("row_pos").alias("rows"))
+    long_name = (per_name.where(F.char_length("key") > opts.max_text)
+                 .select(F.lit(LONG_NAME).alias("rule"), "tab", F.col("key").alias("detail"), "rows"))
+    repeated_group = (per_name.where(F.col("key").isNotNull() & (F.col("rows") > 1))
+                      .select(F.lit(REPEATED_NAME).alias("rule"), "tab", F.col("key").alias("detail"), "rows"))
+    repeated_ko = (rows.where(~is_group).groupBy("tab", "key").agg(F.count("*").alias("rows"))
                    .where(F.col("rows") > 1)
-                   .select(F.lit(REPEATED_NAME).alias("rule"), "tab", F.col("nombre").alias("detail"), "rows"))
-
-    ids = matches.select(F.col("forms_match_id").alias("label"))
-    registered = form_headers.join(ids, "label", "left_semi").select("tab", "col_pos", "label").distinct()
-    two_tabs = (registered.groupBy("label").agg(F.countDistinct("tab").alias("rows"))
-                .where(F.col("rows") > 1)
-                .select(F.lit(LABEL_IN_TWO_TABS).alias("rule"), F.lit(None).cast("string").alias("tab"),
-                        F.col("label").alias("detail"), "rows"))
-
-    positions = F.broadcast(registered.select("tab", "col_pos"))
-    picks = (form_rows.select("tab", "row_pos", "picks").join(positions, "tab")
-             .select("tab", "row_pos", F.get(F.col("picks"), F.col("col_pos")).alias("pick"))
-             .where(F.char_length("pick") > opts.max_text))
-    long_pick = (picks.groupBy("tab", "pick").agg(F.countDistinct("row_pos").alias("rows"))
+                   .select(F.lit(REPEATED_NAME).alias("rule"), "tab", F.col("key").alias("detail"), "rows"))
+    tabs_per_label: dict[str, set[str]] = {}
+    for q in questions:
+        tabs_per_label.setdefault(q.label, set()).add(q.tab)
+    two_tabs = spark.createDataFrame([(LABEL_IN_TWO_TABS, None, label, len(tabs))
+                                      for label, tabs in sorted(tabs_per_label.items()) if len(tabs) > 1], out)
+    long_pick = (_explode_answers(rows, questions, ["tab", "row_pos"])
+                 .where(F.char_length("pick") > opts.max_text)
+                 .groupBy("tab", "pick").agg(F.countDistinct("row_pos").alias("rows"))
                  .select(F.lit(LONG_PICK).alias("rule"), "tab", F.col("pick").alias("detail"), "rows"))
-
     frames = [null_name, long_name, repeated_group, repeated_ko, two_tabs, long_pick]
     return reduce(DataFrame.unionByName, frames).select(
         *[F.col(c.split()[0]).cast(c.split()[1]) for c in out.split(", ")])

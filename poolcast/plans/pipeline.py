@@ -48,9 +48,10 @@ def load_predictions(store: TableStore, form_rows: DataFrame, form_headers: Data
     """Reload participants and predictions from the form tabs, both or neither."""
     matches = store.read("matches")
     teams = store.read("teams")
-    refuse_if_any(forms.validate_forms(form_rows, form_headers, name_aliases, matches, opts),
+    prepared = forms.prepared_rows(form_rows, form_headers, name_aliases, matches, opts)
+    refuse_if_any(forms.validate_forms(form_rows, form_headers, name_aliases, matches, opts, prepared),
                   "predictions load refused")
-    load = forms.build_predictions(form_rows, form_headers, name_aliases, teams, matches, opts)
+    load = forms.build_predictions(form_rows, form_headers, name_aliases, teams, matches, opts, prepared)
     staged = {"participants": store.stage("participants", load.participants),
               "predictions": store.stage("predictions", forms.predictions_table(load))}
     participants = store.read_staged("participants", staged["participants"])
