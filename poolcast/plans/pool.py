@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from poolcast.plans import forms, results, schedule, scoring
+from poolcast.session import workspace
 from poolcast.sources.raw import RawInputs
 
 
@@ -75,6 +76,12 @@ class Pool:
     def scored(self) -> DataFrame:
         return scoring.score_pool(self.submitted, self.outcomes)
 
+    @cached_property
+    def scored_snapshot(self) -> DataFrame:
+        """`scored` materialized once in the checkpoint folder, for reports that read it twice."""
+        workspace(self.raw.spark)
+        return self.scored.checkpoint(eager=True)
+
     @cached_property
     def leaderboard(self) -> DataFrame:
         return scoring.leaderboard(self.scored)

@@ -328,11 +328,11 @@ def explorer_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def pick_matrix_group(spark: SparkSession, path: str) -> DataFrame:
-    return reports.pick_matrix(_pool(spark, path).scored, last=S.GROUP_LAST_MATCH)
+    return reports.pick_matrix(_pool(spark, path).scored_snapshot, last=S.GROUP_LAST_MATCH)
 
 
 def pick_matrix_knockout(spark: SparkSession, path: str) -> DataFrame:
-    return reports.pick_matrix(_pool(spark, path).scored, first=S.KNOCKOUT_FIRST_MATCH)
+    return reports.pick_matrix(_pool(spark, path).scored_snapshot, first=S.KNOCKOUT_FIRST_MATCH)
 
 
 def match_hit_rate(spark: SparkSession, path: str) -> DataFrame:
@@ -368,7 +368,7 @@ def rank_movement(spark: SparkSession, path: str) -> DataFrame:
 
 
 def eliminated_participants(spark: SparkSession, path: str) -> DataFrame:
-    return elimination.eliminated_participants(_pool(spark, path).scored)
+    return elimination.eliminated_participants(_pool(spark, path).scored_snapshot)
 
 
 # ---- stand-in pool from the shared order tables ------------------------------------
