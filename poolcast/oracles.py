@@ -19,4 +19,12 @@ ORACLE_SQL = {
     "form_cells": forms.FORM_CELLS_SQL,
     "submissions_by_day": forms.SUBMISSIONS_BY_DAY_SQL,
     "late_payloads": results.LATE_PAYLOADS_SQL,
+    "load_matches": schedule.LOAD_MATCHES_SQL,
+    "match_load_history": schedule.MATCH_LOAD_HISTORY_SQL,
+    "load_counts": schedule.LOAD_COUNTS_SQL,
+    "unloaded_fixtures": schedule.UNLOADED_FIXTURES_SQL,
+    "unregistered_columns": schedule.STORED_MATCHES_SQL + forms.UNREGISTERED_COLUMNS_SQL,
+    "due_matches": schedule.STORED_MATCHES_SQL + results.DUE_MATCHES_SQL,
+    "parse_result_payloads": results.PARSE_RESULT_PAYLOADS_SQL,
+    "quarantine_payloads": results.QUARANTINE_PAYLOADS_SQL,
 }

@@ -220,13 +220,6 @@ def _explode_answers(rows: DataFrame, questions: list[Question], keep: list[str]
             .select(*keep, F.element_at("_labels", F.col("_i") + 1).alias("label"), "pick"))
 
 
-def answer_cells(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Question],
-                 opts: FormOptions = DEFAULT) -> DataFrame:
-    """Answers of registered questions as (key, tab, row_pos, label, pick)."""
-    rows = answer_rows(form_rows, name_aliases, questions, opts)
-    return _explode_answers(rows, questions, ["key", "tab", "row_pos"])
-
-
 def _translate(picks: DataFrame, team_sheet: DataFrame) -> DataFrame:
     teams = broadcast_small(team_sheet.select(F.col("spa_team").alias("pick"), "eng_team"))
     translated = picks.join(teams, "pick", "left")
@@ -342,13 +335,6 @@ def form_violations(rows: DataFrame, questions: list[Question], opts: FormOption
         *[F.col(c.split()[0]).cast(c.split()[1]) for c in out.split(", ")])
 
 
-def name_violations(form_rows: DataFrame, name_aliases: DataFrame, opts: FormOptions = DEFAULT) -> DataFrame:
-    """The subset of form rules that refuses the participant roster itself."""
-    named = named_group_rows(form_rows, name_aliases, opts).select("tab", "row_pos", "name")
-    per_name = named.groupBy("name").agg(F.countDistinct("row_pos").alias("rows"))
-    return per_name.where(F.col("name").isNull() | (F.char_length("name") > opts.max_text) | (F.col("rows") > 1))
-
-
 def participant_violations(participants: DataFrame) -> DataFrame:
     key = ["participant_id"]
     return checks.union_all([
@@ -435,3 +421,8 @@ SELECT tab, CAST(try_strptime(submitted_at, '%d/%m/%Y %H:%M:%S') AS DATE) AS day
        count(*) AS submissions, count(*) FILTER (WHERE email = 'quiniela.admin@example.org') AS organizer
 FROM rows GROUP BY ALL
 """
+
+# DuckDB check of `unregistered_columns`; the stored-match statement comes from the schedule load.
+UNREGISTERED_COLUMNS_SQL = """
+SELECT tab, col_pos, label FROM form_headers WHERE label NOT IN (SELECT forms_match_id FROM stored)
+"""

@@ -211,22 +211,6 @@ def rank_movement(scored: DataFrame, matches: DataFrame, zone: str = S.DISPLAY_T
                       (F.col("rank_before") - F.col("rank_now")).cast("int").alias("change"))
 
 
-def points_changes(predictions: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Participants whose total differs between two sets of match outcomes."""
-    submitted = predictions.where(F.col("spa_pred") != S.PENDING)
-    b = F.broadcast(before.select("forms_match_id", F.col("spa_outcome").alias("_before")))
-    a = F.broadcast(after.select("forms_match_id", F.col("spa_outcome").alias("_after")))
-    both = submitted.join(b, "forms_match_id", "left").join(a, "forms_match_id", "left")
-
-    def hit(c: str):
-        return F.when(F.col("spa_pred") == F.col(c), 1).otherwise(0)
-
-    totals = both.groupBy("participant_id", "name").agg(F.sum(hit("_before")).cast("bigint").alias("points_before"),
-                                                        F.sum(hit("_after")).cast("bigint").alias("points_after"))
-    return totals.where(F.col("points_before") != F.col("points_after")).select("name", "points_before",
-                                                                                  "points_after")
-
-
 # ---- pick audits (on predictions) -------------------------------------------
 
 def pending_picks(participants: DataFrame, submitted: DataFrame, questions: int) -> DataFrame:

@@ -142,3 +142,36 @@ SELECT seq, api_match_id, fetched_at, newer_fetched_at,
        CAST(floor(epoch(newer_fetched_at) - epoch(fetched_at)) AS BIGINT) AS lag_seconds
 FROM w WHERE fetched_at < newer_fetched_at
 """
+
+# DuckDB check of `parse_result_payloads`: object with a string status and an object score.
+PARSE_RESULT_PAYLOADS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (seq) seq, api_match_id, fetched_at, body FROM result_payloads),
+typed AS (SELECT *, CASE WHEN json_valid(body) THEN coalesce(json_type(body) = 'OBJECT'
+                             AND json_type(body, '$.status') = 'VARCHAR'
+                             AND json_type(body, '$.score') = 'OBJECT', false) ELSE false END AS usable FROM docs)
+SELECT seq, api_match_id, fetched_at, usable,
+       CASE WHEN usable THEN json_extract_string(body, '$.status') END AS status,
+       CASE WHEN usable THEN json_extract_string(body, '$.score.duration') END AS duration,
+       CASE WHEN usable THEN json_extract_string(body, '$.score.winner') END AS winner,
+       CASE WHEN usable THEN TRY_CAST(json_extract_string(body, '$.score.fullTime.home') AS INTEGER) END AS ft_home,
+       CASE WHEN usable THEN TRY_CAST(json_extract_string(body, '$.score.fullTime.away') AS INTEGER) END AS ft_away
+FROM typed
+"""
+
+# DuckDB check of `quarantine_payloads`.
+QUARANTINE_PAYLOADS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (seq) seq, api_match_id, body FROM result_payloads)
+SELECT seq, api_match_id,
+       CASE WHEN body IS NULL OR body = '' THEN 'empty' WHEN NOT json_valid(body) THEN 'unparsable'
+            ELSE 'incomplete' END AS reason
+FROM docs
+WHERE NOT CASE WHEN json_valid(body) THEN coalesce(json_type(body) = 'OBJECT'
+                   AND json_type(body, '$.status') = 'VARCHAR' AND json_type(body, '$.score') = 'OBJECT', false)
+               ELSE false END
+"""
+
+# DuckDB check of `due_matches` at the report instant, after the stored-match statement.
+DUE_MATCHES_SQL = """
+SELECT forms_match_id, api_match_id, date FROM stored
+WHERE date <= TIMESTAMPTZ '2030-07-13 00:00:00+00' AND result IS NULL
+"""

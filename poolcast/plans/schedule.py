@@ -184,3 +184,48 @@ SELECT m.id AS api_match_id, TRY_CAST(m.utcDate AS TIMESTAMPTZ) AS date, m.statu
        m.score.winner AS winner, m.score.duration AS duration
 FROM fetches, unnest(matches) AS u(m)
 """
+
+# DuckDB statement of the stored matches: each fixture from its earliest matching fetch.
+STORED_MATCHES_SQL = """
+WITH fetches AS (SELECT DISTINCT ON (fetched_at) fetched_at, matches FROM feed_docs),
+feed AS (SELECT fetched_at, m.id AS api_match_id, TRY_CAST(m.utcDate AS TIMESTAMPTZ) AS date, m.stage,
+                m.homeTeam.name AS home_team, m.awayTeam.name AS away_team, m.score.winner AS winner
+         FROM fetches, unnest(matches) AS u(m)),
+matched AS (SELECT f.forms_match_id, f.stage, f.home_team, f.away_team, feed.fetched_at, feed.api_match_id,
+                   feed.date, feed.winner
+            FROM fixture_sheet f JOIN feed ON f.home_team = feed.home_team AND f.away_team = feed.away_team
+                                         AND f.stage = feed.stage),
+firsts AS (SELECT * FROM matched QUALIFY rank() OVER (PARTITION BY forms_match_id ORDER BY fetched_at) = 1),
+stored AS (SELECT forms_match_id, firsts.stage, h.team_id AS home_team_id, a.team_id AS away_team_id,
+                  api_match_id, date, winner AS result, fetched_at
+           FROM firsts LEFT JOIN team_sheet h ON h.eng_team = firsts.home_team
+                       LEFT JOIN team_sheet a ON a.eng_team = firsts.away_team)
+"""
+
+# DuckDB check of `load_matches`.
+LOAD_MATCHES_SQL = STORED_MATCHES_SQL + """
+SELECT forms_match_id, stage, home_team_id, away_team_id, api_match_id, date, result FROM stored
+"""
+
+# DuckDB check of `match_load_history`.
+MATCH_LOAD_HISTORY_SQL = STORED_MATCHES_SQL + """
+, numbered AS (SELECT fetched_at, CAST(row_number() OVER (ORDER BY fetched_at) AS INT) AS fetch_number
+               FROM (SELECT DISTINCT fetched_at FROM feed_docs))
+SELECT DISTINCT forms_match_id, stored.fetched_at AS loaded_at, fetch_number
+FROM stored JOIN numbered USING (fetched_at)
+"""
+
+# DuckDB check of `load_counts`.
+LOAD_COUNTS_SQL = STORED_MATCHES_SQL + """
+SELECT f.fetched_at, CAST(len(f.matches) AS BIGINT) AS elements,
+       (SELECT count(DISTINCT forms_match_id) FROM matched WHERE matched.fetched_at = f.fetched_at) AS matched,
+       (SELECT count(DISTINCT forms_match_id) FROM stored WHERE stored.fetched_at = f.fetched_at) AS stored
+FROM fetches f
+"""
+
+# DuckDB check of `unloaded_fixtures`.
+UNLOADED_FIXTURES_SQL = STORED_MATCHES_SQL + """
+SELECT forms_match_id, stage,
+       CASE WHEN home_team = '-' OR away_team = '-' THEN 'placeholder' ELSE 'no_feed_match' END AS reason
+FROM fixture_sheet WHERE forms_match_id NOT IN (SELECT forms_match_id FROM stored)
+"""
