@@ -68,7 +68,8 @@ def refresh_results(store: TableStore, result_payloads: DataFrame, as_of: str) -
     Returns the resolved matches (id, result and deciding document).
     """
     matches = store.read("matches")
-    resolved = results.resolve_results(matches, results.parse_result_payloads(result_payloads), as_of)
+    landed = results.landed_until(result_payloads, as_of)
+    resolved = results.resolve_results(matches, results.parse_result_payloads(landed), as_of)
     path = store.stage("matches", results.apply_results(matches, resolved))
     store.commit({"matches": path})
     return resolved

@@ -39,7 +39,8 @@ class Pool:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return results.resolve_results(self.matches, self.parsed_payloads, self.as_of)
+        due_window = results.landed_until(self.raw.result_payloads, self.as_of)
+        return results.resolve_results(self.matches, results.parse_result_payloads(due_window), self.as_of)
 
     @cached_property
     def refreshed(self) -> DataFrame:

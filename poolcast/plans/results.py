@@ -27,6 +27,12 @@ def whole_units_between(later: str, earlier: str, unit_micros: int):
     return F.floor(diff / F.lit(unit_micros)).cast("bigint")
 
 
+def landed_until(result_payloads: DataFrame, as_of: str) -> DataFrame:
+    """Documents requested at or before `as_of`; applied before de-duplication so the
+    filter reaches the Parquet scan (copies are identical, so the order does not matter)."""
+    return result_payloads.where(F.col("fetched_at") <= as_of_literal(as_of))
+
+
 def distinct_payloads(result_payloads: DataFrame) -> DataFrame:
     """Landed copies share `seq` and are identical; keep one of each."""
     return result_payloads.dropDuplicates(["seq"])
@@ -98,7 +104,7 @@ def refresh_results(matches: DataFrame, parsed: DataFrame, as_of: str) -> DataFr
 def overdue_matches(refreshed: DataFrame, result_payloads: DataFrame, as_of: str) -> DataFrame:
     """Due matches still unsettled after the refresh, with documents seen up to `as_of`."""
     due = due_matches(refreshed, as_of)
-    seen = (distinct_payloads(result_payloads).where(F.col("fetched_at") <= as_of_literal(as_of))
+    seen = (distinct_payloads(landed_until(result_payloads, as_of))
             .groupBy("api_match_id").agg(F.countDistinct("seq").alias("documents")))
     return (due.join(seen, "api_match_id", "left")
             .select("forms_match_id", "api_match_id", "date",
