@@ -296,9 +296,10 @@ def validate_forms(form_rows: DataFrame, form_headers: DataFrame, name_aliases:
                    matches: DataFrame, opts: FormOptions = DEFAULT,
                    prepared: tuple[list[Question], DataFrame] | None = None) -> DataFrame:
     """Every condition that makes the predictions reload refuse to write."""
-    questions, rows = prepared or (registered_questions(form_headers, matches),
-                                   answer_rows(form_rows, name_aliases,
-                                               registered_questions(form_headers, matches), opts))
+    if prepared is None:
+        questions = registered_questions(form_headers, matches)
+        prepared = questions, answer_rows(form_rows, name_aliases, questions, opts)
+    questions, rows = prepared
     return form_violations(rows, questions, opts)
 
 
