@@ -258,6 +258,35 @@ def candidate_predictions(participants: DataFrame, cells: DataFrame, team_sheet:
     return _translate(grid.join(answers.hint("merge"), ["name", "forms_match_id"], "left"), team_sheet)
 
 
+def validated_predictions(participants: DataFrame, rows: DataFrame, team_sheet: DataFrame,
+                          questions: list[Question]) -> DataFrame:
+    """Every participant x registered question, for rows that passed the form rules.
+
+    With no repeated names and no question in two tabs, a participant has at
+    most one row per tab. Sheet rows are joined to participants once (about
+    six rows per participant) and grouped by name on the join's own
+    partitioning; each participant's questions are then expanded from its
+    small tab -> answers map, so the participant x question grid is never
+    shuffled. Candidates for the rule checks, which must keep duplicates
+    visible, use `candidate_predictions` instead.
+    """
+    roster = participants.select(F.col("name").alias("key"), "participant_id").hint("merge")
+    per_name = (rows.join(roster, "key", "inner").groupBy("key")
+                .agg(F.first("participant_id").alias("participant_id"),
+                     F.map_from_entries(F.collect_list(F.struct("tab", "answers"))).alias("by_tab")))
+    slots = [F.struct(F.lit(q.label).alias("label"), F.lit(q.tab).alias("tab"), F.lit(i + 1).alias("pos"))
+             for t, qs in _by_tab(questions).items() for i, q in enumerate(qs)]
+    if not slots:
+        return participants.select("participant_id", "name", F.lit(None).cast("string").alias("forms_match_id"),
+                                   F.lit(None).cast("string").alias("eng_pred"),
+                                   F.lit(None).cast("string").alias("spa_pred")).where(F.lit(False))
+    answered = per_name.select("participant_id", F.col("key").alias("name"), "by_tab",
+                               F.explode(F.array(*slots)).alias("q"))
+    picks = answered.select("participant_id", "name", F.col("q.label").alias("forms_match_id"),
+                            F.element_at(F.col("by_tab")[F.col("q.tab")], F.col("q.pos")).alias("pick"))
+    return _translate(picks, team_sheet)
+
+
 @dataclass
 class PredictionLoad:
     """The candidate participants and predictions of one reload, before any refusal."""

@@ -51,9 +51,11 @@ def load_predictions(store: TableStore, form_rows: DataFrame, form_headers: Data
     prepared = forms.prepared_rows(form_rows, form_headers, name_aliases, matches, opts)
     refuse_if_any(forms.validate_forms(form_rows, form_headers, name_aliases, matches, opts, prepared),
                   "predictions load refused")
-    load = forms.build_predictions(form_rows, form_headers, name_aliases, teams, matches, opts, prepared)
-    staged = {"participants": store.stage("participants", load.participants),
-              "predictions": store.stage("predictions", forms.predictions_table(load))}
+    questions, rows = prepared
+    participants = forms.participants_from_rows(rows, opts)
+    predictions = forms.validated_predictions(participants, rows, teams, questions)
+    staged = {"participants": store.stage("participants", participants),
+              "predictions": store.stage("predictions", predictions)}
     participants = store.read_staged("participants", staged["participants"])
     predictions = store.read_staged("predictions", staged["predictions"])
     refuse_if_any(union_all([forms.participant_violations(participants),
