@@ -31,10 +31,15 @@ def match_outcomes(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def with_names(predictions: DataFrame, participants: DataFrame) -> DataFrame:
-    """Attach participant names to stored predictions (a shuffle join on the id)."""
+    """Attach participant names to stored predictions.
+
+    Both sides are read from written tables, so their size estimates are real:
+    the participants are broadcast only while adaptive execution measures them
+    as small, and joined by a shuffle on the id beyond that.
+    """
     if "name" in predictions.columns:
         return predictions
-    return predictions.join(participants.select("participant_id", "name").hint("merge"), "participant_id", "left")
+    return predictions.join(participants.select("participant_id", "name"), "participant_id", "left")
 
 
 def score_pool(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
