@@ -103,3 +103,27 @@ def test_matrix_bound_must_exist(spark, sf_small):
                                    " date timestamp")
     with pytest.raises(reports.MissingBoundError, match="J6"):
         reports.pick_matrix(scored, last="J6")
+
+
+def test_streams_scheduled_refresh_and_rebuild(spark, sf_small, model):
+    board = {r.name: r.total_points for r in q.stream_rescore(spark, sf_small).collect()}
+    assert board == model["board"]
+    streamed = {r.forms_match_id: r.result for r in q.stream_results(spark, sf_small).collect()}
+    assert streamed == {k: m["result"] for k, m in model["refreshed"].items()}
+    spa = {r.team_id: r.spa_team for r in B.read(sf_small, "team_sheet").itertuples()}
+    before = {}
+    for p in B.predictions(sf_small, set(model["loaded"])):
+        if p["spa_pred"] == "Pendiente":
+            continue
+        m = model["loaded"][p["forms_match_id"]]
+        outcome = {"DRAW": "Empate", "HOME_TEAM": spa.get(m["home_team_id"]),
+                   "AWAY_TEAM": spa.get(m["away_team_id"])}.get(m["result"])
+        before[p["name"]] = before.get(p["name"], 0) + int(outcome is not None and outcome == p["spa_pred"])
+    changed = {n: (before[n], v) for n, v in model["board"].items() if before[n] != v}
+    got = {r.name: (r.points_before, r.points_after) for r in q.scheduled_refresh(spark, sf_small).collect()}
+    assert got == changed
+    counts = {r.table_name: r.rows for r in q.rebuild_pool(spark, sf_small).collect()}
+    assert counts == {"teams": 48, "matches": len(model["loaded"]), "participants": len(model["participants"]),
+                      "predictions": len(model["participants"]) * len(
+                          [h for h in B.read(sf_small, "form_headers").itertuples() if h.label in model["loaded"]]),
+                      "scored": len(model["scored"]), "leaderboard": len(model["board"])}
