@@ -57,7 +57,13 @@ def points_percentiles(leaderboard: DataFrame, ps: tuple[float, ...] = (0.5, 0.9
 # ---- explorer ---------------------------------------------------------------
 
 def _phase_position() -> F.Column:
-    return F.row_number().over(Window.partitionBy("participant_id").orderBy("date", "forms_match_id"))
+    """Position of a pick among its participant's picks by kick-off, then match id.
+
+    Partitioned by name (one name per participant), which is how the scored
+    picks are already distributed after matching sheet rows to participants,
+    so the window needs no further shuffle.
+    """
+    return F.row_number().over(Window.partitionBy("name").orderBy("date", "forms_match_id"))
 
 
 def _explorer_columns(df: DataFrame) -> list:
