@@ -114,6 +114,8 @@ def pick_matrix(scored: DataFrame, first: str | None = None, last: str | None =
         lo, hi = (order[bound], hi) if is_first else (lo, order[bound])
     sliced = sorted((o, m) for m, o in order.items() if lo <= o <= hi)
     ids = [m for _, m in sliced]
+    # One shuffle by name serves the per-cell and per-name aggregations and the final join.
+    scored = scored.repartition("name")
     code = pick_code(F.col("spa_pred"), F.col("spa_home_team"), F.col("spa_away_team"))
     in_slice = F.col("forms_match_id").isin(ids) if ids else F.lit(False)
     # One cell per (name, match) first, so each name's collection is bounded by the
