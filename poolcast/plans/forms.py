@@ -10,10 +10,13 @@ name. A question without an answer becomes `Pendiente`.
 
 The plan never widens the sheet into one column per question. Every sheet row
 is reduced to the answers of registered questions (long free-text comments
-are dropped before any shuffle) and exploded to cells keyed by
-(name, question). The full participant x question grid is generated from the
-numbered roster and left-joined to the cells once, which keeps missing answers
-as pending and keeps duplicate answers visible to the key checks.
+are dropped before any shuffle), cleaned and de-duplicated once. Three ways
+then turn rows into picks: `validated_predictions` (the reload, after the form
+rules passed) groups each participant's rows and expands its questions from a
+small per-tab map; `submitted_predictions` (scoring) keeps only answered
+questions; `candidate_predictions` (the rule checks before any refusal) joins
+the full participant x question grid to the answer cells, so duplicate
+answers stay visible as duplicate rows.
 """
 
 from __future__ import annotations
