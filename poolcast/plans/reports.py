@@ -250,19 +250,31 @@ def off_fixture_picks(predictions: DataFrame, outcomes: DataFrame, teams: DataFr
             .select("participant_id", "forms_match_id", "spa_pred"))
 
 
-def pick_distribution(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+def pick_distribution(submitted: DataFrame, outcomes: DataFrame, labels: list[str],
+                      participants: int) -> DataFrame:
+    """How the pool picked each registered match: home, away, draw, other and pending.
+
+    Built from the submitted picks only: every participant has one prediction
+    per registered question, so the pending count is the number of
+    participants minus the answered picks, and the full grid is never built.
+    """
+    spark = submitted.sparkSession
     sides = F.broadcast(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
     p = F.col("spa_pred")
-    pending = p == S.PENDING
-    home = ~pending & (p == F.col("spa_home_team"))
-    away = ~pending & ~F.coalesce(home, F.lit(False)) & (p == F.col("spa_away_team"))
+    home = p == F.col("spa_home_team")
+    away = ~F.coalesce(home, F.lit(False)) & (p == F.col("spa_away_team"))
     draw = p == S.DRAW_ES
 
     def cnt(c):
         return F.count(F.when(F.coalesce(c, F.lit(False)), True)).cast("bigint")
 
-    agg = (predictions.join(sides, "forms_match_id", "left").groupBy("forms_match_id")
+    agg = (submitted.join(sides, "forms_match_id", "left").groupBy("forms_match_id")
            .agg(cnt(home).alias("home"), cnt(away).alias("away"), cnt(draw).alias("draw"),
-                cnt(pending).alias("pending"), F.count("*").cast("bigint").alias("_all")))
-    other = F.col("_all") - F.col("home") - F.col("away") - F.col("draw") - F.col("pending")
-    return agg.select("forms_match_id", "home", "away", "draw", other.alias("other"), "pending")
+                F.count("*").cast("bigint").alias("_answered")))
+    # One row per registered question (a fixture-sized list), answered or not.
+    questions = spark.createDataFrame([(label,) for label in labels], "forms_match_id string")
+    out = questions.join(agg, "forms_match_id", "left")
+    zero = F.lit(0).cast("bigint")
+    h, a, d, n = (F.coalesce(F.col(c), zero) for c in ("home", "away", "draw", "_answered"))
+    return out.select("forms_match_id", h.alias("home"), a.alias("away"), d.alias("draw"),
+                      (n - h - a - d).alias("other"), (F.lit(participants).cast("bigint") - n).alias("pending"))

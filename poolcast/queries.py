@@ -257,7 +257,9 @@ def off_fixture_picks(spark: SparkSession, path: str) -> DataFrame:
 
 def pick_distribution(spark: SparkSession, path: str) -> DataFrame:
     pool = _pool(spark, path)
-    return reports.pick_distribution(pool.predictions, pool.outcomes_before_refresh)
+    labels = sorted({question.label for question in pool.prediction_load.questions})
+    return reports.pick_distribution(pool.submitted, pool.outcomes_before_refresh, labels,
+                                     pool.participants.count())
 
 
 def validate_base_tables(spark: SparkSession, path: str) -> DataFrame:
