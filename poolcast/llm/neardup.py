@@ -174,7 +174,8 @@ def _pairs_around_hubs(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     so it is no neighbour of the hub, which bounds that overlap from below for
     each member alone. Then the two must meet in a prefix of their D under any
     fixed order. Shingles that the hub lacks come first: they are mostly a
-    member's own, so copies of one text with different changes do not meet.
+    member's own, so copies of one text with different changes do not meet, or
+    meet so late that too little is left to share.
     """
     r = (100 - MIN_PERCENT) / (100 + MIN_PERCENT)
     n_a, n_h = F.size("s_a"), F.size("s_hub")
@@ -185,12 +186,16 @@ def _pairs_around_hubs(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     prefix = F.least(size, size - F.ceil(overlap - 1e-6) + 1).cast("int")
     entries = (crowded.join(_side(sets, "a"), "a").join(_side(sets, "hub"), "hub")
                .withColumn("delta", F.concat(own, missing))
-               .select("hub", "a", "component", outside.alias("outside"),
-                       F.explode(F.slice("delta", F.lit(1), F.greatest(prefix, F.lit(0)))).alias("shingle")))
+               .select("hub", "a", "component", outside.alias("outside"), n_a.alias("n"), size.alias("size"),
+                       F.posexplode(F.slice("delta", F.lit(1), F.greatest(prefix, F.lit(0)))).alias("pos", "shingle")))
     entries = materialize(entries, "hub-differences")
-    other = entries.select("hub", "shingle", F.col("a").alias("b"), F.col("component").alias("component_b"))
-    return (entries.where("outside").join(other, ["hub", "shingle"]).where("component <> component_b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    x, y = entries.where("outside").alias("x"), entries.alias("y")
+    # After their first common shingle, two D share at most what is left of the shorter one.
+    most = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
+    least = (F.col("x.size") + F.col("y.size") - r * (F.col("x.n") + F.col("y.n"))) / 2
+    meets = ((F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle"))
+             & (F.col("x.component") != F.col("y.component")) & (most >= least - 1e-6))
+    return x.join(y, meets).select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
