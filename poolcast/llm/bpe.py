@@ -121,6 +121,7 @@ class Codec:
         if self._db is None:
             self._pieces = regex.compile(self.pattern)
             self._encoded: dict[str, bytes] = {}
+            self._contracted: dict[str, bytes] = {}
             self._decoded: dict[bytes, bytes] = {}
             self._byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
             self._opens = np.zeros(max(self.ranks.values(), default=0) + 1, dtype=bool)
@@ -154,8 +155,10 @@ class Codec:
         return [flat[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
     def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        out, short, long, size = {}, [], [], 0
-        for piece in pieces:
+        if len(self._contracted) + len(pieces) > _MOST_KNOWN:
+            self._contracted.clear()
+        out, short, long, size = self._contracted, [], [], 0
+        for piece in pieces.difference(out):
             data = piece.encode("utf-8", "surrogatepass")
             whole = self.ranks.get(data)
             if whole is not None:
