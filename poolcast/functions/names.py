@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 # Python's str.strip also removes. Plain `trim` only removes ASCII spaces.
 _OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
-# A run of cased letters (any script), or a run of anything else.
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
-_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
-_STARTS_CASED = rf"^[{_CASED}]"
-_LETTERS_AND_SPACES = rf"^[{_CASED} ]*$"
+# A run of letters of any script, or a run of anything else.
+_RUNS = r"\p{L}+|\P{L}+"
+_STARTS_LETTER = r"^\p{L}"
+_LETTERS_AND_SPACES = r"^[\p{L} ]*$"
 
 
 def strip_outer_space(c: Column) -> Column:
@@ -30,8 +29,8 @@ def title_case(c: Column) -> Column:
     and "Ana-Lía".
     """
     runs = F.regexp_extract_all(c, F.lit(_RUNS), 0)
-    cased = F.transform(runs, lambda r: F.when(r.rlike(_STARTS_CASED), F.initcap(r)).otherwise(r))
-    # Words of cased letters separated by plain spaces need no splitting: initcap alone is exact.
+    cased = F.transform(runs, lambda r: F.when(r.rlike(_STARTS_LETTER), F.initcap(r)).otherwise(r))
+    # Words of letters separated by plain spaces need no splitting: initcap alone is exact.
     return (F.when(c.rlike(_LETTERS_AND_SPACES), F.initcap(c))
             .when(c.isNotNull(), F.array_join(cased, "")))
 

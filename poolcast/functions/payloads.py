@@ -17,7 +17,9 @@ INCOMPLETE = "incomplete"
 
 
 def parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The one JSON value that `body` holds; null if it is not JSON or something follows the value."""
+    values = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
 
 
 def _type_of(v: Column, path: str) -> Column:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from poolcast import settings as S
 
 
+_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text such as 2030-06-17T16:00:00Z as an instant; null if unreadable."""
-    return text.try_cast("timestamp")
+    """ISO-8601 text such as 2030-06-17T16:00:00Z as an instant; null unless it has a full date and a time."""
+    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
 def parse_form_time(text: Column, fmt: str = S.FORM_TS_FORMAT, offset: str = S.FORM_UTC_OFFSET) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolcast.session import workspace
+from poolcast.session import stored, workspace
 
 _ROWID = "_rowid"
 _SLICE = "_slice"
@@ -85,10 +85,11 @@ def rank_with_gaps(df: DataFrame, score: str, out: str, by: list[str] | None = N
     """Add `out` = 1 + rows (within `by`) with a strictly greater `score`: 1, 1, 3.
 
     Computed from the score histogram, which has one row per distinct score
-    (per `by` group); adaptive execution broadcasts it back when it is small.
+    (per `by` group). It is stored first, so a small one is broadcast and the
+    rows are not shuffled by score.
     """
     by = list(by or [])
     hist = df.groupBy(*by, score).agg(F.count("*").alias("_n"))
     w = Window.partitionBy(*by).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(*by, score, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(out))
-    return df.join(ranks, [*by, score], "left")
+    return df.join(stored(ranks, "ranks"), [*by, score], "left")

@@ -7,11 +7,9 @@ lives beside the job it checks; this module only lists it by job name.
 
 from __future__ import annotations
 
-from poolcast.plans import derived, forms, results, schedule
+from poolcast.plans import forms, results, schedule
 
 ORACLE_SQL = {
-    "derived_pool_standings": derived.DERIVED_POOL_STANDINGS_SQL,
-    "derived_pool_totals": derived.DERIVED_POOL_TOTALS_SQL,
     "feed_matches": schedule.FEED_MATCHES_SQL,
     "latest_feed_matches": schedule.LATEST_FEED_MATCHES_SQL,
     "duplicate_form_copies": forms.DUPLICATE_FORM_COPIES_SQL,

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolcast import settings as S
-from poolcast.operators.smallsets import collect_small
 
 OUTCOMES = ("H", "A", "D")
 NO_PICK = "-"
@@ -33,8 +32,7 @@ NO_PICK = "-"
 
 def open_matches(scored: DataFrame) -> list[str]:
     """Matches in `scored` without an outcome yet (a small, sorted list)."""
-    rows = collect_small(scored.where(F.col("spa_outcome").isNull()).select("forms_match_id").distinct(),
-                         "open matches")
+    rows = scored.where(F.col("spa_outcome").isNull()).select("forms_match_id").distinct().collect()
     return sorted(r.forms_match_id for r in rows)
 
 

@@ -32,8 +32,7 @@ from poolcast.functions.names import clean_name
 from poolcast.functions.timefmt import parse_form_day, parse_form_time
 from poolcast.operators import checks
 from poolcast.operators.ordering import number_rows
-from poolcast.operators.smallsets import broadcast_small, collect_small
-from poolcast.session import workspace
+from poolcast.session import workspace, stored
 
 NULL_NAME = "null_name"
 LONG_NAME = "long_name"
@@ -71,7 +70,7 @@ def form_cells(form_rows: DataFrame, form_headers: DataFrame) -> DataFrame:
 
     A list shorter than the header gives null; '' and any text stay as they are.
     """
-    headers = broadcast_small(form_headers.select("tab", "col_pos", "label").distinct())
+    headers = (form_headers.select("tab", "col_pos", "label").distinct())
     rows = distinct_sheet_rows(form_rows).select("tab", "row_pos", "picks")
     return rows.join(headers, "tab").select("tab", "row_pos", "col_pos", "label",
                                             F.get(F.col("picks"), F.col("col_pos")).alias("cell"))
@@ -86,8 +85,8 @@ def unregistered_columns(form_headers: DataFrame, matches: DataFrame) -> DataFra
 def registered_questions(form_headers: DataFrame, matches: DataFrame) -> list[Question]:
     """Questions whose label is a stored match id, in (tab, col_pos) order (a small list)."""
     ids = matches.select(F.col("forms_match_id").alias("label"))
-    rows = collect_small(form_headers.join(ids, "label", "left_semi").select("tab", "col_pos", "label")
-                         .distinct().orderBy("tab", "col_pos"), "registered form questions")
+    rows = (form_headers.join(ids, "label", "left_semi").select("tab", "col_pos", "label")
+            .distinct().orderBy("tab", "col_pos").collect())
     return [Question(r.tab, r.col_pos, r.label) for r in rows]
 
 
@@ -224,7 +223,7 @@ def _explode_answers(rows: DataFrame, questions: list[Question], keep: list[str]
 
 
 def _translate(picks: DataFrame, team_sheet: DataFrame) -> DataFrame:
-    teams = broadcast_small(team_sheet.select(F.col("spa_team").alias("pick"), "eng_team"))
+    teams = (team_sheet.select(F.col("spa_team").alias("pick"), "eng_team"))
     translated = picks.join(teams, "pick", "left")
     eng = F.coalesce(F.col("eng_team"), F.when(F.col("pick") == S.DRAW_ES, F.lit(S.DRAW_EN)), F.lit(S.PENDING))
     return translated.select("participant_id", "name", "forms_match_id", eng.alias("eng_pred"),
@@ -421,7 +420,7 @@ def late_form_rows(form_rows: DataFrame, form_headers: DataFrame, matches: DataF
     deadlines = (form_headers.join(matches.select(F.col("forms_match_id").alias("label"), "date"), "label")
                  .groupBy("tab").agg(F.min("date").alias("deadline")))
     rows = distinct_sheet_rows(form_rows.select("tab", "row_pos", "nombre", "submitted_at"))
-    return (rows.join(F.broadcast(deadlines), "tab")
+    return (rows.join(stored(deadlines), "tab")
             .select("tab", "row_pos", "nombre", parse_form_time(F.col("submitted_at")).alias("submitted_utc"),
                     "deadline")
             .where(F.col("submitted_utc") > F.col("deadline")))

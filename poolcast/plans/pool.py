@@ -12,8 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from poolcast.operators.checks import refuse_if_any
 from poolcast.plans import forms, results, schedule, scoring
-from poolcast.session import workspace
+from poolcast.session import stored, workspace
 from poolcast.sources.raw import RawInputs
 
 
@@ -31,7 +32,7 @@ class Pool:
     @cached_property
     def matches(self) -> DataFrame:
         """Matches as the schedule load stores them, before any refresh."""
-        return schedule.load_matches(self.raw.fixture_sheet, self.raw.feed_docs, self.raw.team_sheet)
+        return stored(schedule.load_matches(self.raw.fixture_sheet, self.raw.feed_docs, self.raw.team_sheet), "matches")
 
     @cached_property
     def parsed_payloads(self) -> DataFrame:
@@ -44,12 +45,16 @@ class Pool:
 
     @cached_property
     def refreshed(self) -> DataFrame:
-        return results.apply_results(self.matches, self.resolved)
+        return stored(results.apply_results(self.matches, self.resolved), "refreshed")
 
     @cached_property
     def prediction_load(self) -> forms.PredictionLoad:
+        """The candidate predictions; forms that the predictions load refuses are refused here too."""
+        prepared = forms.prepared_rows(self.raw.form_rows, self.raw.form_headers, self.raw.name_aliases,
+                                       self.matches, self.opts)
+        refuse_if_any(forms.form_violations(prepared[1], prepared[0], self.opts), "predictions load refused")
         return forms.build_predictions(self.raw.form_rows, self.raw.form_headers, self.raw.name_aliases,
-                                       self.teams, self.matches, self.opts)
+                                       self.teams, self.matches, self.opts, prepared)
 
     @property
     def participants(self) -> DataFrame:

@@ -16,7 +16,7 @@ from poolcast import settings as S
 from poolcast.functions.outcomes import match_label, pick_code
 from poolcast.functions.timefmt import format_kickoff, local_date
 from poolcast.operators.ordering import number_rows, rank_with_gaps
-from poolcast.operators.smallsets import broadcast_small, collect_small
+from poolcast.session import stored
 
 
 class MissingBoundError(ValueError):
@@ -104,7 +104,7 @@ def pick_matrix(scored: DataFrame, first: str | None = None, last: str | None =
     of `first` and `last` (inclusive, either may be open). A bound that is not
     a scored match is an error.
     """
-    order = {r.forms_match_id: r.orden for r in collect_small(match_order(scored), "scored matches")}
+    order = {r.forms_match_id: r.orden for r in match_order(scored).collect()}
     lo, hi = 1, len(order)
     for bound, is_first in ((first, True), (last, False)):
         if bound is None:
@@ -149,7 +149,7 @@ def match_hit_rate(scored: DataFrame) -> DataFrame:
 
 
 def points_by_stage(scored: DataFrame, matches: DataFrame) -> DataFrame:
-    stages = F.broadcast(matches.select("forms_match_id", "stage"))
+    stages = stored(matches.select("forms_match_id", "stage"))
     return (scored.join(stages, "forms_match_id", "left").groupBy("name", "stage")
             .agg(F.count("*").alias("picks"), F.sum("points").cast("bigint").alias("points")))
 
@@ -176,7 +176,7 @@ def max_possible_points(scored: DataFrame) -> DataFrame:
 def match_days(matches: DataFrame, zone: str = S.DISPLAY_TZ) -> list:
     """Local calendar days of settled kick-offs, ascending (at most one per match)."""
     days = matches.where(F.col("result").isNotNull()).select(local_date(F.col("date"), zone).alias("d")).distinct()
-    return sorted(r.d for r in collect_small(days, "match days") if r.d is not None)
+    return sorted(r.d for r in days.collect() if r.d is not None)
 
 
 def _cumulative_by_day(scored: DataFrame, days: list, zone: str) -> DataFrame:
@@ -236,14 +236,14 @@ def pending_picks(participants: DataFrame, submitted: DataFrame, questions: int)
 
 
 def unknown_picks(predictions: DataFrame, teams: DataFrame) -> DataFrame:
-    names = broadcast_small(teams.select(F.col("spa_team").alias("spa_pred")).distinct())
+    names = (teams.select(F.col("spa_team").alias("spa_pred")).distinct())
     return (predictions.where(~F.col("spa_pred").isin(S.PENDING, S.DRAW_ES))
             .join(names, "spa_pred", "left_anti").select("participant_id", "forms_match_id", "spa_pred"))
 
 
 def off_fixture_picks(predictions: DataFrame, outcomes: DataFrame, teams: DataFrame) -> DataFrame:
-    names = broadcast_small(teams.select(F.col("spa_team").alias("spa_pred")).distinct())
-    sides = F.broadcast(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
+    names = (teams.select(F.col("spa_team").alias("spa_pred")).distinct())
+    sides = stored(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
     return (predictions.join(names, "spa_pred", "left_semi").join(sides, "forms_match_id", "left")
             .where(~F.col("spa_pred").eqNullSafe(F.col("spa_home_team"))
                    & ~F.col("spa_pred").eqNullSafe(F.col("spa_away_team")))
@@ -259,7 +259,7 @@ def pick_distribution(submitted: DataFrame, outcomes: DataFrame, labels: list[st
     participants minus the answered picks, and the full grid is never built.
     """
     spark = submitted.sparkSession
-    sides = F.broadcast(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
+    sides = stored(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
     p = F.col("spa_pred")
     home = p == F.col("spa_home_team")
     away = ~F.coalesce(home, F.lit(False)) & (p == F.col("spa_away_team"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from poolcast import settings as S
 from poolcast.functions.timefmt import parse_instant
 from poolcast.operators import checks
-from poolcast.operators.smallsets import broadcast_small
+from poolcast.session import stored
 
 MATCH_COLUMNS = ["forms_match_id", "stage", "home_team_id", "away_team_id", "api_match_id", "date", "result"]
 PLACEHOLDER = "-"
@@ -49,7 +49,7 @@ def feed_matches(feed_docs: DataFrame) -> DataFrame:
 def latest_feed_matches(feed_docs: DataFrame) -> DataFrame:
     """The fixtures as the newest fetch shows them."""
     newest = feed_docs.agg(F.max("fetched_at").alias("fetched_at"))
-    latest = distinct_fetches(feed_docs.join(F.broadcast(newest), "fetched_at", "left_semi"))
+    latest = distinct_fetches(feed_docs.join(stored(newest), "fetched_at", "left_semi"))
     return _flatten(latest).drop("fetched_at")
 
 
@@ -58,12 +58,12 @@ def fixture_feed_matches(fixture_sheet: DataFrame, feed: DataFrame) -> DataFrame
 
     The comparison is exact (case and spaces count) and a null never matches.
     """
-    fixtures = broadcast_small(fixture_sheet.select("forms_match_id", "home_team", "away_team", "stage"))
+    fixtures = (fixture_sheet.select("forms_match_id", "home_team", "away_team", "stage"))
     return feed.join(fixtures, ["home_team", "away_team", "stage"], "inner")
 
 
 def _team_ids(rows: DataFrame, team_sheet: DataFrame) -> DataFrame:
-    teams = broadcast_small(team_sheet.select("team_id", "eng_team"))
+    teams = (team_sheet.select("team_id", "eng_team"))
     home = teams.select(F.col("eng_team").alias("home_team"), F.col("team_id").alias("home_team_id"))
     away = teams.select(F.col("eng_team").alias("away_team"), F.col("team_id").alias("away_team_id"))
     return rows.join(home, "home_team", "left").join(away, "away_team", "left")
@@ -96,7 +96,7 @@ def match_load_history(fixture_sheet: DataFrame, feed_docs: DataFrame, team_shee
     numbered = (distinct_fetches(feed_docs).select("fetched_at")
                 .withColumn("fetch_number", F.row_number().over(Window.orderBy("fetched_at"))))
     first = first_matches(fixture_sheet, feed_docs, team_sheet).select("forms_match_id", "fetched_at").distinct()
-    return (first.join(F.broadcast(numbered), "fetched_at")
+    return (first.join(stored(numbered), "fetched_at")
             .select("forms_match_id", F.col("fetched_at").alias("loaded_at"), F.col("fetch_number").cast("int")))
 
 

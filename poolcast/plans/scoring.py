@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from poolcast import settings as S
 from poolcast.functions.outcomes import decode_outcome, points
-from poolcast.operators.smallsets import broadcast_small
+from poolcast.session import stored
 
 SCORED_COLUMNS = ["forms_match_id", "participant_id", "name", "spa_home_team", "spa_away_team",
                   "spa_pred", "spa_outcome", "points", "date"]
@@ -21,7 +21,7 @@ SCORED_COLUMNS = ["forms_match_id", "participant_id", "name", "spa_home_team", "
 
 def match_outcomes(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Each match with its sides' Spanish names and its outcome written like a pick."""
-    names = broadcast_small(teams.select("team_id", "spa_team"))
+    names = (teams.select("team_id", "spa_team"))
     home = names.select(F.col("team_id").alias("home_team_id"), F.col("spa_team").alias("spa_home_team"))
     away = names.select(F.col("team_id").alias("away_team_id"), F.col("spa_team").alias("spa_away_team"))
     out = matches.join(home, "home_team_id", "left").join(away, "away_team_id", "left")
@@ -50,7 +50,7 @@ def score_pool(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     submitted = predictions.where(F.col("spa_pred") != S.PENDING)
     # One row per stored match: bounded by the fixture sheet.
-    small = F.broadcast(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team", "spa_outcome", "date"))
+    small = stored(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team", "spa_outcome", "date"))
     scored = submitted.join(small, "forms_match_id", "left")
     return scored.select("forms_match_id", F.col("participant_id").cast("int"), "name", "spa_home_team",
                          "spa_away_team", "spa_pred", "spa_outcome",

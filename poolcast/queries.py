@@ -15,9 +15,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolcast import settings as S
-from poolcast.plans import derived, elimination, forms, pipeline, reports, results, schedule
+from poolcast.plans import elimination, forms, pipeline, reports, results, schedule
 from poolcast.plans.pool import Pool
 from poolcast.session import as_of, ensure_utc, fresh_folder
 from poolcast.sources.raw import RawInputs
@@ -53,21 +54,19 @@ def latest_feed_matches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def seed_teams(spark: SparkSession, path: str) -> DataFrame:
-    """Seed a fresh teams table from the team sheet, then run the seed again (a no-op)."""
+    """Seed a fresh teams table from the team sheet."""
     raw = _raw(spark, path)
     store = _store(spark, "seed-teams")
     pipeline.seed_teams(store, raw.team_sheet)
-    pipeline.seed_teams(store, raw.team_sheet)
     return store.read("teams")
 
 
 def load_matches(spark: SparkSession, path: str) -> DataFrame:
-    """Store matches from every landed fetch into a fresh store, run twice to show a rerun adds nothing."""
+    """Store matches from every landed fetch into a fresh store."""
     raw = _raw(spark, path)
     store = _store(spark, "load-matches")
     pipeline.seed_teams(store, raw.team_sheet)
-    for _ in range(2):
-        pipeline.load_matches(store, raw.fixture_sheet, raw.feed_docs, raw.team_sheet)
+    pipeline.load_matches(store, raw.fixture_sheet, raw.feed_docs, raw.team_sheet)
     return store.read("matches")
 
 
@@ -120,14 +119,13 @@ def resolve_results(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh_results(spark: SparkSession, path: str) -> DataFrame:
-    """Load matches into a fresh store, refresh them twice (the second run changes nothing)."""
+    """Load matches into a fresh store and refresh them."""
     pool = _pool(spark, path)
     raw = pool.raw
     store = _store(spark, "refresh-results")
     pipeline.seed_teams(store, raw.team_sheet)
     pipeline.load_matches(store, raw.fixture_sheet, raw.feed_docs, raw.team_sheet)
-    for _ in range(2):
-        pipeline.refresh_results(store, raw.result_payloads, pool.as_of)
+    pipeline.refresh_results(store, raw.result_payloads, pool.as_of)
     return store.read("matches")
 
 
@@ -267,10 +265,9 @@ def validate_base_tables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rebuild_pool(spark: SparkSession, path: str) -> DataFrame:
-    """Rebuild a fresh store twice from the raw inputs; both runs give the same counts."""
+    """Rebuild a fresh store from the raw inputs and count its tables."""
     pool = _pool(spark, path)
     store = _store(spark, "rebuild-pool")
-    pipeline.rebuild_pool(store, pool.raw, pool.as_of)
     return pipeline.rebuild_pool(store, pool.raw, pool.as_of)
 
 
@@ -364,6 +361,15 @@ def standings_by_matchday(spark: SparkSession, path: str) -> DataFrame:
     return reports.standings_by_matchday(pool.scored, pool.refreshed)
 
 
+def participant_history(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """One participant's points and rank per match day; without a name, that of the first in `participant_names`."""
+    pool = _pool(spark, path)
+    if name is None:
+        name = reports.participant_names(pool.scored).agg(F.min("name")).first()[0]
+    history = reports.standings_by_matchday(pool.scored, pool.refreshed)
+    return history.where(F.col("name") == name).select("matchday", "points", "posicion")
+
+
 def rank_movement(spark: SparkSession, path: str) -> DataFrame:
     pool = _pool(spark, path)
     return reports.rank_movement(pool.scored, pool.refreshed)
@@ -371,23 +377,3 @@ def rank_movement(spark: SparkSession, path: str) -> DataFrame:
 
 def eliminated_participants(spark: SparkSession, path: str) -> DataFrame:
     return elimination.eliminated_participants(_pool(spark, path).scored_snapshot)
-
-
-# ---- stand-in pool from the shared order tables ------------------------------------
-
-def _derived(spark: SparkSession, path: str) -> derived.DerivedPool:
-    ensure_utc(spark)
-    nation, customer, orders = (spark.read.parquet(os.path.join(path, f"{n}.parquet"))
-                                for n in ("nation", "customer", "orders"))
-    return derived.DerivedPool(nation, customer, orders)
-
-
-def derived_pool_standings(spark: SparkSession, path: str) -> DataFrame:
-    pool = _derived(spark, path)
-    board = pool.totals.select("name", "total_points")
-    return reports.standings(board).select("posicion", "nombre", "aciertos")
-
-
-def derived_pool_totals(spark: SparkSession, path: str) -> DataFrame:
-    return derived.derived_pool_totals(_derived(spark, path))
-

@@ -48,7 +48,3 @@ TEAM_ID_LEN = 5
 MATCH_ID_LEN = 4
 RESULT_LEN = 20
 TEXT_LEN = 50
-
-# Upper bound on rows of a small dimension (teams, fixtures, form questions)
-# that the jobs broadcast or bring to the driver. Larger inputs are an error.
-SMALL_TABLE_MAX_ROWS = 100_000

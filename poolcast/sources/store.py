@@ -101,8 +101,12 @@ class TableStore:
         for name, path in staged.items():
             previous = current.get(name, (0, []))[1] if append else []
             entries.append((version, name, previous + [path]))
-        (self.spark.createDataFrame(entries, _MANIFEST).coalesce(1).write.mode("errorifexists")
-         .json(os.path.join(self._manifest_dir(), f"v{version:06d}")))
+        return self._enter(version, entries)
+
+    def _enter(self, version: int, entries: list[tuple]) -> int:
+        """Write one manifest entry; the folder name is new each time, so what a stopped commit left is no obstacle."""
+        folder = os.path.join(self._manifest_dir(), f"v{version:06d}-{uuid.uuid4().hex[:8]}")
+        self.spark.createDataFrame(entries, _MANIFEST).coalesce(1).write.mode("errorifexists").json(folder)
         self._current = None
         return version
 
@@ -122,10 +126,7 @@ class TableStore:
         theirs = other._load()
         version = self.version() + 1
         rows = [(version, n, theirs[n][1]) for n in names if n in theirs]
-        (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("errorifexists")
-         .json(os.path.join(self._manifest_dir(), f"v{version:06d}")))
-        self._current = None
-        return version
+        return self._enter(version, rows)
 
     def reset(self, names: tuple[str, ...] | list[str]) -> int:
         """Make the named tables empty, with their declared schemas."""

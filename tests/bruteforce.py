@@ -6,6 +6,7 @@ raw tables read with pandas, so the Spark plans can be checked against it.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 from datetime import datetime, timedelta, timezone
@@ -118,8 +119,15 @@ def refresh(root: str, as_of: datetime) -> tuple[dict[str, dict], dict[str, tupl
     return matches, resolved
 
 
+def title(text: str) -> str:
+    """Upper-case the first letter of every run of letters, of any script, and lower-case the others."""
+    runs = itertools.groupby(text, str.isalpha)
+    words = ((letters, "".join(run)) for letters, run in runs)
+    return "".join(run[:1].title() + run[1:].lower() if letters else run for letters, run in words)
+
+
 def clean(nombre: str, aliases: dict[str, str]) -> str:
-    t = nombre.strip().title()
+    t = title(nombre.strip())
     return aliases.get(t, t)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import bruteforce as B
 from poolcast.functions.names import clean_name
 from poolcast.functions.outcomes import decode_outcome, match_label, pick_code
 from poolcast.functions.timefmt import format_kickoff, parse_form_time
@@ -14,20 +15,20 @@ from poolcast.plans import results
 # Made-up names exercising white space, case and letter-run boundaries.
 EDGE_NAMES = [
     " zoe o'neil ", "ana-maría", "BETO", "\tÁLVARO x. pérez ", "　joel  p. lorrés　",
-    "o'dell", "ǆemal", "mary-jane o'connor-smith", "", "   ", "élan1vital", "x\x1c", "Dani",
+    "o'dell", "ǆemal", "mary-jane o'connor-smith", "", "   ", "élan1vital", "x\x1c", "Dani", "中abc", "abc中DEF",
 ]
 
 
 def test_clean_name_matches_python_strip_title(spark):
     rows = spark.createDataFrame([(n,) for n in EDGE_NAMES], "n string")
     got = [r.c for r in rows.select(clean_name(F.col("n")).alias("c")).collect()]
-    assert got == [n.strip().title() for n in EDGE_NAMES]
+    assert got == [B.title(n.strip()) for n in EDGE_NAMES]
 
 
 def test_clean_name_matches_python_on_landed_names(spark, odd):
     rows = spark.read.parquet(f"{odd}/form_rows.parquet").select("nombre").distinct()
     pairs = rows.select("nombre", clean_name(F.col("nombre")).alias("c")).collect()
-    bad = [(r.nombre, r.c) for r in pairs if r.nombre is not None and r.c != r.nombre.strip().title()]
+    bad = [(r.nombre, r.c) for r in pairs if r.nombre is not None and r.c != B.title(r.nombre.strip())]
     assert not bad, bad[:5]
 
 

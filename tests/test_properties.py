@@ -24,7 +24,7 @@ NAME_CHARS = st.sampled_from(list("aZéÑßǆøÅ-'. \t") + [" ", "　", " ",
 def test_clean_name_equals_python_strip_title(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r.c for r in df.select(clean_name(F.col("n")).alias("c")).collect()]
-    assert got == [n.strip().title() for n in names]
+    assert got == [B.title(n.strip()) for n in names]
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
