@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 #: Split pattern of the byte-level vocabularies this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MOST_KNOWN = 500_000  # words whose tokens, or token runs whose bytes, a task remembers
-_QUERY_BYTES = 400_000  # bytes of pieces in one query
+_MOST_KNOWN = 400_000  # words whose tokens, or token runs whose bytes, a task remembers
+_QUERY_BYTES = 250_000  # bytes of pieces in one query
 _LONG_PIECE = 64
 _WIDE_SPACE = re.compile(r"\s | \s|^ | $")
 
@@ -128,7 +128,7 @@ class Codec:
             self._opens[[i for token, i in self.ranks.items() if token[:1] == b" "]] = True
             vocabulary = pa.table({"id": pa.array(self.ranks.values(), pa.int32()),
                                    "hex": [token.hex() for token in self.ranks]})
-            db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
+            db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB", "temp_directory": ""})
             db.register("merges_in", self._merges())
             db.register("vocabulary_in", vocabulary)
             db.execute("CREATE TABLE merges AS FROM merges_in; CREATE TABLE vocabulary AS FROM vocabulary_in")

@@ -32,7 +32,7 @@ MIN_PERCENT = 75  # links need 100 * intersection >= MIN_PERCENT * union
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 ESTIMATE_CUT = 0.5
-SMALL_BUCKET = 64
+SMALL_BUCKET = 16
 
 _rng = np.random.default_rng(20_300_613)
 _FACTORS = _rng.integers(0, 2**31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -166,7 +166,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _pairs_around_hubs(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """Possible links between different components inside large buckets, without pairing their members.
 
-    `crowded` has the columns hub, a, component and hub_component. Let D(a) be
+    `crowded` has the columns hub, a, component, hub_component and packed. Let D(a) be
     the difference between the sets of a member and of its hub. Two sets
     differ by exactly the difference of their D, so a link needs
     |D(a) & D(b)| >= (|D(a)| + |D(b)| - r * (|a| + |b|)) / 2 with
@@ -186,15 +186,19 @@ def _pairs_around_hubs(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     prefix = F.least(size, size - F.ceil(overlap - 1e-6) + 1).cast("int")
     entries = (crowded.join(_side(sets, "a"), "a").join(_side(sets, "hub"), "hub")
                .withColumn("delta", F.concat(own, missing))
-               .select("hub", "a", "component", outside.alias("outside"), n_a.alias("n"), size.alias("size"),
-                       F.posexplode(F.slice("delta", F.lit(1), F.greatest(prefix, F.lit(0)))).alias("pos", "shingle")))
+               .select("hub", "a", "component", "packed", outside.alias("outside"), n_a.alias("n"), size.alias("size"), F.size(own).alias("own"),
+                       F.posexplode(F.slice("delta", F.lit(1), F.greatest(prefix, F.lit(0)))).alias("at", "shingle"))
+               .withColumn("own_left", F.greatest(F.col("own") - F.col("at") - 1, F.lit(0)))
+               .withColumn("missing_left", F.col("size") - F.greatest(F.col("at") + 1, F.col("own"))))
     entries = materialize(entries, "hub-differences")
     x, y = entries.where("outside").alias("x"), entries.alias("y")
-    # After their first common shingle, two D share at most what is left of the shorter one.
-    most = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
+    # After their first common shingle, two D share at most what is left in both, of either kind.
+    most = (1 + F.least(F.col("x.own_left"), F.col("y.own_left"))
+            + F.least(F.col("x.missing_left"), F.col("y.missing_left")))
     least = (F.col("x.size") + F.col("y.size") - r * (F.col("x.n") + F.col("y.n"))) / 2
     meets = ((F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle"))
-             & (F.col("x.component") != F.col("y.component")) & (most >= least - 1e-6))
+             & (F.col("x.component") != F.col("y.component")) & (most >= least - 1e-6)
+             & (_estimate("x.packed", "y.packed") >= ESTIMATE_CUT))
     return x.join(y, meets).select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b")).distinct()
 
 
@@ -254,8 +258,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .where("a > b and ca <> cb").select("a", "b"))
     crowded = (apart.where((F.col("size") > SMALL_BUCKET) & (F.col("class_id") != F.col("hub")))
                .select("hub", F.col("class_id").alias("a"), "component").distinct())
-    rest = direct.union(_pairs_around_hubs(placed(crowded, "hub", "hub_component"), sets)).distinct()
-    more = _confirmed(_candidates(rest, classes), sets)
+    crowded = crowded.join(classes.select(F.col("class_id").alias("a"), "packed"), "a")
+    around = _pairs_around_hubs(placed(crowded, "hub", "hub_component"), sets)
+    more = _confirmed(_candidates(direct.distinct(), classes).union(around).distinct(), sets)
 
     found = connected_components(links.union(more)).withColumnRenamed("id", "class_id")
     by_set = by_set.join(found, "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component"))
