@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolcast.session import stored, workspace
+from poolcast.session import sized, workspace
 
 _ROWID = "_rowid"
 _SLICE = "_slice"
@@ -92,4 +92,4 @@ def rank_with_gaps(df: DataFrame, score: str, out: str, by: list[str] | None = N
     hist = df.groupBy(*by, score).agg(F.count("*").alias("_n"))
     w = Window.partitionBy(*by).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(*by, score, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(out))
-    return df.join(stored(ranks, "ranks"), [*by, score], "left")
+    return df.join(sized(ranks, "ranks"), [*by, score], "left")

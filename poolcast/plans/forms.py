@@ -32,7 +32,7 @@ from poolcast.functions.names import clean_name
 from poolcast.functions.timefmt import parse_form_day, parse_form_time
 from poolcast.operators import checks
 from poolcast.operators.ordering import number_rows
-from poolcast.session import workspace, stored
+from poolcast.session import sized, workspace
 
 NULL_NAME = "null_name"
 LONG_NAME = "long_name"
@@ -420,7 +420,7 @@ def late_form_rows(form_rows: DataFrame, form_headers: DataFrame, matches: DataF
     deadlines = (form_headers.join(matches.select(F.col("forms_match_id").alias("label"), "date"), "label")
                  .groupBy("tab").agg(F.min("date").alias("deadline")))
     rows = distinct_sheet_rows(form_rows.select("tab", "row_pos", "nombre", "submitted_at"))
-    return (rows.join(stored(deadlines), "tab")
+    return (rows.join(sized(deadlines), "tab")
             .select("tab", "row_pos", "nombre", parse_form_time(F.col("submitted_at")).alias("submitted_utc"),
                     "deadline")
             .where(F.col("submitted_utc") > F.col("deadline")))

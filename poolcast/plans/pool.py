@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from poolcast.operators.checks import refuse_if_any
 from poolcast.plans import forms, results, schedule, scoring
-from poolcast.session import stored, workspace
+from poolcast.session import sized, workspace
 from poolcast.sources.raw import RawInputs
 
 
@@ -32,7 +32,7 @@ class Pool:
     @cached_property
     def matches(self) -> DataFrame:
         """Matches as the schedule load stores them, before any refresh."""
-        return stored(schedule.load_matches(self.raw.fixture_sheet, self.raw.feed_docs, self.raw.team_sheet), "matches")
+        return sized(schedule.load_matches(self.raw.fixture_sheet, self.raw.feed_docs, self.raw.team_sheet), "matches")
 
     @cached_property
     def parsed_payloads(self) -> DataFrame:
@@ -45,7 +45,7 @@ class Pool:
 
     @cached_property
     def refreshed(self) -> DataFrame:
-        return stored(results.apply_results(self.matches, self.resolved), "refreshed")
+        return sized(results.apply_results(self.matches, self.resolved), "refreshed")
 
     @cached_property
     def prediction_load(self) -> forms.PredictionLoad:

@@ -16,7 +16,7 @@ from poolcast import settings as S
 from poolcast.functions.outcomes import match_label, pick_code
 from poolcast.functions.timefmt import format_kickoff, local_date
 from poolcast.operators.ordering import number_rows, rank_with_gaps
-from poolcast.session import stored
+from poolcast.session import sized
 
 
 class MissingBoundError(ValueError):
@@ -149,7 +149,7 @@ def match_hit_rate(scored: DataFrame) -> DataFrame:
 
 
 def points_by_stage(scored: DataFrame, matches: DataFrame) -> DataFrame:
-    stages = stored(matches.select("forms_match_id", "stage"))
+    stages = sized(matches.select("forms_match_id", "stage"))
     return (scored.join(stages, "forms_match_id", "left").groupBy("name", "stage")
             .agg(F.count("*").alias("picks"), F.sum("points").cast("bigint").alias("points")))
 
@@ -243,7 +243,7 @@ def unknown_picks(predictions: DataFrame, teams: DataFrame) -> DataFrame:
 
 def off_fixture_picks(predictions: DataFrame, outcomes: DataFrame, teams: DataFrame) -> DataFrame:
     names = (teams.select(F.col("spa_team").alias("spa_pred")).distinct())
-    sides = stored(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
+    sides = sized(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
     return (predictions.join(names, "spa_pred", "left_semi").join(sides, "forms_match_id", "left")
             .where(~F.col("spa_pred").eqNullSafe(F.col("spa_home_team"))
                    & ~F.col("spa_pred").eqNullSafe(F.col("spa_away_team")))
@@ -259,7 +259,7 @@ def pick_distribution(submitted: DataFrame, outcomes: DataFrame, labels: list[st
     participants minus the answered picks, and the full grid is never built.
     """
     spark = submitted.sparkSession
-    sides = stored(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
+    sides = sized(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team"))
     p = F.col("spa_pred")
     home = p == F.col("spa_home_team")
     away = ~F.coalesce(home, F.lit(False)) & (p == F.col("spa_away_team"))

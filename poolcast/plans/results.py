@@ -15,7 +15,7 @@ from poolcast.functions import payloads as P
 from poolcast.functions.outcomes import document_result
 from poolcast.operators.ordering import max_before
 from poolcast.plans.schedule import MATCH_COLUMNS
-from poolcast.session import stored
+from poolcast.session import sized
 
 
 def as_of_literal(as_of: str):
@@ -80,7 +80,7 @@ def due_matches(matches: DataFrame, as_of: str) -> DataFrame:
 def resolve_results(matches: DataFrame, parsed: DataFrame, as_of: str) -> DataFrame:
     """Per due match, the result of its lowest-seq resolving document up to `as_of`."""
     # Due matches are a subset of the stored fixtures, bounded by the fixture sheet.
-    due = stored(due_matches(matches, as_of).select("forms_match_id", "api_match_id"))
+    due = sized(due_matches(matches, as_of).select("forms_match_id", "api_match_id"))
     yielding = (document_results(parsed)
                 .where((F.col("fetched_at") <= as_of_literal(as_of)) & F.col("doc_result").isNotNull())
                 .join(due, "api_match_id", "inner"))
@@ -92,7 +92,7 @@ def resolve_results(matches: DataFrame, parsed: DataFrame, as_of: str) -> DataFr
 
 def apply_results(matches: DataFrame, resolved: DataFrame) -> DataFrame:
     """Set `result` of the resolved matches; never inserts and never overwrites a result."""
-    updates = stored(resolved.select("forms_match_id", F.col("result").alias("_new")))
+    updates = sized(resolved.select("forms_match_id", F.col("result").alias("_new")))
     out = matches.join(updates, "forms_match_id", "left")
     return out.select(*[F.coalesce("result", "_new").alias("result") if c == "result" else F.col(c)
                         for c in MATCH_COLUMNS])
@@ -114,7 +114,7 @@ def overdue_matches(refreshed: DataFrame, result_payloads: DataFrame, as_of: str
 
 def result_conflicts(refreshed: DataFrame, parsed: DataFrame) -> DataFrame:
     """Documents (any time) whose yielded result contradicts a stored non-null result."""
-    stored = stored(refreshed.where(F.col("result").isNotNull())
+    stored = sized(refreshed.where(F.col("result").isNotNull())
                              .select("forms_match_id", "api_match_id", F.col("result").alias("stored_result")))
     return (document_results(parsed).where(F.col("doc_result").isNotNull())
             .join(stored, "api_match_id", "inner")

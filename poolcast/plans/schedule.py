@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from poolcast import settings as S
 from poolcast.functions.timefmt import parse_instant
 from poolcast.operators import checks
-from poolcast.session import stored
+from poolcast.session import sized
 
 MATCH_COLUMNS = ["forms_match_id", "stage", "home_team_id", "away_team_id", "api_match_id", "date", "result"]
 PLACEHOLDER = "-"
@@ -49,7 +49,7 @@ def feed_matches(feed_docs: DataFrame) -> DataFrame:
 def latest_feed_matches(feed_docs: DataFrame) -> DataFrame:
     """The fixtures as the newest fetch shows them."""
     newest = feed_docs.agg(F.max("fetched_at").alias("fetched_at"))
-    latest = distinct_fetches(feed_docs.join(stored(newest), "fetched_at", "left_semi"))
+    latest = distinct_fetches(feed_docs.join(sized(newest), "fetched_at", "left_semi"))
     return _flatten(latest).drop("fetched_at")
 
 
@@ -96,7 +96,7 @@ def match_load_history(fixture_sheet: DataFrame, feed_docs: DataFrame, team_shee
     numbered = (distinct_fetches(feed_docs).select("fetched_at")
                 .withColumn("fetch_number", F.row_number().over(Window.orderBy("fetched_at"))))
     first = first_matches(fixture_sheet, feed_docs, team_sheet).select("forms_match_id", "fetched_at").distinct()
-    return (first.join(stored(numbered), "fetched_at")
+    return (first.join(sized(numbered), "fetched_at")
             .select("forms_match_id", F.col("fetched_at").alias("loaded_at"), F.col("fetch_number").cast("int")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from poolcast import settings as S
 from poolcast.functions.outcomes import decode_outcome, points
-from poolcast.session import stored
+from poolcast.session import sized
 
 SCORED_COLUMNS = ["forms_match_id", "participant_id", "name", "spa_home_team", "spa_away_team",
                   "spa_pred", "spa_outcome", "points", "date"]
@@ -50,7 +50,7 @@ def score_pool(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     submitted = predictions.where(F.col("spa_pred") != S.PENDING)
     # One row per stored match: bounded by the fixture sheet.
-    small = stored(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team", "spa_outcome", "date"))
+    small = sized(outcomes.select("forms_match_id", "spa_home_team", "spa_away_team", "spa_outcome", "date"))
     scored = submitted.join(small, "forms_match_id", "left")
     return scored.select("forms_match_id", F.col("participant_id").cast("int"), "name", "spa_home_team",
                          "spa_away_team", "spa_pred", "spa_outcome",

@@ -44,7 +44,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(workspace(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def stored(df: DataFrame, purpose: str = "dimension") -> DataFrame:
+def sized(df: DataFrame, purpose: str = "dimension") -> DataFrame:
     """Write `df` to a new folder of the workspace and read it back.
 
     Spark then knows its real size, and broadcasts it in a join only if it is
