@@ -8,6 +8,8 @@ idempotent: running one again over the same inputs changes nothing.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ from poolcast.sources.raw import RawInputs
 from poolcast.sources.store import TableStore
 
 
+class Refresh(NamedTuple):
+    """What a refresh did: the matches it resolved, and how many landed documents were unusable."""
+
+    resolved: DataFrame
+    quarantined: int
+
+
 def seed_teams(store: TableStore, team_sheet: DataFrame) -> bool:
     """Load the team sheet once, only while the stored teams table is empty."""
     if not store.is_empty("teams"):
@@ -64,27 +73,32 @@ def load_predictions(store: TableStore, form_rows: DataFrame, form_headers: Data
     store.commit(staged)
 
 
-def refresh_results(store: TableStore, result_payloads: DataFrame, as_of: str) -> DataFrame:
-    """Settle due matches and write the matches table as one new version.
-
-    Returns the resolved matches (id, result and deciding document).
-    """
+def refresh_results(store: TableStore, result_payloads: DataFrame, as_of: str) -> Refresh:
+    """Settle due matches and write the matches table as one new version."""
     matches = store.read("matches")
     landed = results.landed_until(result_payloads, as_of)
     resolved = results.resolve_results(matches, results.parse_result_payloads(landed), as_of)
     path = store.stage("matches", results.apply_results(matches, resolved))
     store.commit({"matches": path})
-    return resolved
+    return Refresh(resolved, results.quarantine_payloads(landed).count())
 
 
-def score_pool(store: TableStore) -> None:
-    """Rewrite `scored` and `leaderboard`; the leaderboard is summed from the written scored table."""
+def stage_scores(store: TableStore, matches: DataFrame) -> dict[str, str]:
+    """Write `scored` and `leaderboard` for `matches`; the caller's commit makes them current.
+
+    The leaderboard is summed from the written scored table.
+    """
     predictions = scoring.with_names(store.read("predictions"), store.read("participants"))
-    outcomes = scoring.match_outcomes(store.read("matches"), store.read("teams"))
+    outcomes = scoring.match_outcomes(matches, store.read("teams"))
     scored_path = store.stage("scored", scoring.score_pool(predictions, outcomes), scoring.scored_order())
     scored = store.read_staged("scored", scored_path)
     board_path = store.stage("leaderboard", scoring.leaderboard(scored), scoring.leaderboard_order())
-    store.commit({"scored": scored_path, "leaderboard": board_path})
+    return {"scored": scored_path, "leaderboard": board_path}
+
+
+def score_pool(store: TableStore) -> None:
+    """Rewrite `scored` and `leaderboard` from the stored tables."""
+    store.commit(stage_scores(store, store.read("matches")))
 
 
 def scheduled_refresh(store: TableStore, result_payloads: DataFrame, as_of: str) -> DataFrame:

@@ -114,25 +114,19 @@ def pick_matrix(scored: DataFrame, first: str | None = None, last: str | None =
         lo, hi = (order[bound], hi) if is_first else (lo, order[bound])
     sliced = sorted((o, m) for m, o in order.items() if lo <= o <= hi)
     ids = [m for _, m in sliced]
-    # One shuffle by name serves the per-cell and per-name aggregations and the final join.
-    scored = scored.repartition("name")
     code = pick_code(F.col("spa_pred"), F.col("spa_home_team"), F.col("spa_away_team"))
     in_slice = F.col("forms_match_id").isin(ids) if ids else F.lit(False)
-    # One cell per (name, match) first, so each name's collection is bounded by the
-    # number of matches even if a name were repeated; a second pick for one cell fails.
-    per_cell = (scored.where(in_slice).groupBy("name", "forms_match_id")
-                .agg(F.count("*").alias("_n"), F.max(code).alias("code"), F.max("points").alias("points")))
-    checked = per_cell.withColumn("code", F.when(F.col("_n") > 1, F.raise_error(
-        F.concat(F.lit("duplicate matrix cell for "), F.col("name"), F.lit(" / "), F.col("forms_match_id"))))
-        .otherwise(F.col("code")))
-    cells = (checked.groupBy("name").agg(F.map_from_entries(F.collect_list(
-        F.struct("forms_match_id", F.struct("code", "points")))).alias("cells")))
-    names = scored.select("name").distinct()
-    cells = names.join(cells.hint("merge"), "name", "left")
+    # One shuffle by name. Picks outside the slice are null, so they are not collected but their names
+    # stay; a name holds at most one pick per match, and a second one fails.
+    cell = F.when(in_slice, F.struct("forms_match_id", F.struct(code.alias("code"), "points").alias("cell")))
+    per_name = scored.groupBy("name").agg(F.collect_list(cell).alias("picked"))
+    repeated = F.size("picked") > F.size(F.array_distinct("picked.forms_match_id"))
+    failure = F.raise_error(F.concat(F.lit("duplicate matrix cell for "), F.col("name")))
+    cells = per_name.select("name", F.when(repeated, failure).otherwise(F.map_from_entries("picked")).alias("cells"))
     columns = F.array(*[F.struct(F.lit(m).alias("id"), F.lit(o).cast("int").alias("orden")) for o, m in sliced]) \
         if sliced else F.array().cast("array<struct<id:string,orden:int>>")
     grid = cells.select("name", "cells", F.explode(columns).alias("c"))
-    got = F.when(F.col("cells").isNotNull(), F.col("cells")[F.col("c.id")])
+    got = F.col("cells")[F.col("c.id")]
     puntos = got["points"]
     return grid.select(F.col("name").alias("participante"), F.col("c.id").alias("id"), F.col("c.orden").alias("orden"),
                        got["code"].alias("prediccion"), puntos.cast("int").alias("puntos"),

@@ -59,6 +59,11 @@ class TableStore:
     def tables(self) -> list[str]:
         return sorted(self._load())
 
+    def behind(self, name: str, sources: tuple[str, ...] | list[str]) -> bool:
+        """Whether one of `sources` was written after table `name`."""
+        current = self._load()
+        return any(current[s][0] > current.get(name, (0, []))[0] for s in sources if s in current)
+
     # ---- reads --------------------------------------------------------------
 
     def exists(self, name: str) -> bool:
