@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import duckdb
@@ -106,14 +106,16 @@ class Codec:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
-    def _merges(self) -> pa.Table:
-        rows = []
+    def _pairs(self) -> Iterator[int]:
+        """First, second and merged token of every way to cut a token into two others, one after the other."""
         for token, merged in self.ranks.items():
             for cut in range(1, len(token)):
                 first, second = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if first is not None and second is not None:
-                    rows.append((first, second, merged))
-        first, second, merged = np.array(rows or np.empty((0, 3)), dtype=np.int32).T
+                    yield from (first, second, merged)
+
+    def _merges(self) -> pa.Table:
+        first, second, merged = np.fromiter(self._pairs(), dtype=np.int32).reshape(-1, 3).T
         early = np.union1d(first[merged < first], second[merged < second])
         return pa.table({"first": first, "second": second, "merged": merged, "alone": np.isin(merged, early)})
 
@@ -235,7 +237,8 @@ ROUND_TRIP = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("decode
 _BATCH_CHARS = 2_000_000
 
 
-def _runs(texts: list[str | None]) -> Iterator[list[str | None]]:
+def _runs(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Consecutive texts of about `_BATCH_CHARS` together, so that results leave a task before the next ones are made."""
     run, size = [], 0
     for text in texts:
         run.append(text)
@@ -259,12 +262,10 @@ def encode_and_decode(spark: SparkSession, codec: Codec, text: str | Column) ->
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = shared.value
         for batch in batches:
-            ids, decoded = [], []
-            for run in _runs(batch.to_pylist()):
+            for run in _runs(text.as_py() for text in batch):
                 encoded = codec.encode(run)
-                decoded.append(pa.array(codec.decode(encoded), pa.binary()))
                 ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-                ids.append(pa.ListArray.from_arrays(ends, np.concatenate(encoded)))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
+                ids = pa.ListArray.from_arrays(ends, np.concatenate(encoded))
+                yield pa.StructArray.from_arrays([ids, pa.array(codec.decode(encoded), pa.binary())], ["ids", "decoded"])
 
     return both(text)

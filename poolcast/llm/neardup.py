@@ -38,6 +38,7 @@ _rng = np.random.default_rng(20_300_613)
 _FACTORS = _rng.integers(0, 2**31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, (HASHES, 1), dtype=np.uint32)
 _BLOCK = 2048
+_SETS_AT_ONCE = 500  # full sets that a task holds before it hands them on
 
 _SIGNATURE = (T.StructType().add("n_shingles", T.LongType()).add("set_key", T.BinaryType())
               .add("bands", T.ArrayType(T.LongType())).add("packed", T.ArrayType(T.LongType())))
@@ -141,8 +142,10 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str
         hasher = WordHasher()
         for ids, texts in batches:
             hit = members.may_hold(ids.to_numpy(zero_copy_only=False))
-            yield pa.array([shingle_set(t.as_py(), hasher).view(np.int64) if h else None for h, t in zip(hit, texts)],
-                           pa.list_(pa.int64()))
+            for i in range(0, len(hit), _SETS_AT_ONCE):
+                some = zip(hit[i:i + _SETS_AT_ONCE], texts[i:i + _SETS_AT_ONCE])
+                yield pa.array([shingle_set(t.as_py(), hasher).view(np.int64) if h else None for h, t in some],
+                               pa.list_(pa.int64()))
 
     rows = (docs.where(F.col(id_col).isNotNull())
             .select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
