@@ -234,7 +234,7 @@ class Codec:
 
 
 ROUND_TRIP = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.BinaryType())
-_BATCH_CHARS = 2_000_000
+_BATCH_CHARS = 500_000
 
 
 def _runs(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
