@@ -36,55 +36,72 @@ _IS_DIGIT, _IS_UPPER, _IS_LOWER, _ENDS_SENTENCE = (np.isin(np.arange(256), [ord(
     "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", ".!?:|\n"))
 
 
-def template(text: str | None, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
-    """The template words of a text as hashes, and the value behind each placeholder (0 elsewhere).
+def template_forms(text: str | None, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Readings of a text, each as template words (hashes) and the value behind each placeholder (0 elsewhere).
 
     A word with a digit is a number, and a unit word after it is a unit. A
-    word is a name if it is capitalised inside a sentence, there or elsewhere
-    in the text.
+    capitalised word may be a name or not, so there are three readings: none is
+    a name, those inside a sentence are, or all are. No reading of a word
+    depends on text further away, so a passage reads the same in any document.
     """
     data = text_bytes(text)
     words, start, end = hasher.words(data.translate(_PLAIN))
     if not len(words):
-        return words, words
+        return
     raw = np.frombuffer(data, dtype=np.uint8)
     digits = np.concatenate([[0], np.cumsum(_IS_DIGIT[raw])])
     stops = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[raw])])
     number = digits[end] > digits[start]
     inside = np.concatenate([[False], stops[start[1:]] == stops[end[:-1]]])
     second = np.minimum(start + 1, len(raw) - 1)
-    capital = _IS_UPPER[raw[start]] & _IS_LOWER[raw[second]] & (end - start > 1)
-    name = np.isin(words, words[capital & inside]) & capital & ~number
+    capital = _IS_UPPER[raw[start]] & _IS_LOWER[raw[second]] & (end - start > 1) & ~number
     unit = np.concatenate([[False], number[:-1]]) & np.isin(words, _UNIT_HASHES) & ~number
-    out = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, words)))
-    return out, np.where(number | name | unit, words | np.uint64(1), np.uint64(0))
+    plain = np.where(number, _NUMBER, np.where(unit, _UNIT, words))
+    for name in (np.zeros(len(words), dtype=bool), capital & inside, capital):
+        yield np.where(name, _NAME, plain), np.where(number | name | unit, words | np.uint64(1), np.uint64(0))
 
 
-_WINDOWS = T.ArrayType(T.StructType().add("window", T.LongType()).add("slots", T.ArrayType(T.LongType())))
+_WINDOWS = T.ArrayType(T.StructType().add("at", T.LongType()).add("window", T.LongType())
+                       .add("slots", T.ArrayType(T.LongType())))
 
 
 def _windows(text: str | None, hasher: WordHasher, members: MemberFilter | None) -> list[dict]:
-    """Distinct windows with at least two plain words, and the values behind their placeholders."""
-    words, values = template(text, hasher)
-    hashes = window_hashes(words, WINDOW).view(np.int64)
-    if not len(hashes):
-        return []
-    at = np.arange(len(hashes)) if members is None else np.flatnonzero(members.may_hold(hashes))
-    slots = values[at[:, None] + np.arange(WINDOW)].view(np.int64)
-    plain = (slots == 0).sum(axis=1) >= 2
-    return [{"window": w, "slots": s} for w, s in zip(hashes[at[plain]].tolist(), slots[plain].tolist())]
+    """Windows with at least two plain words in every reading, and the values behind their placeholders.
+
+    `at` counts the places of such windows; readings of one place share it.
+    """
+    out, before, places = [], None, None
+    for words, values in template_forms(text, hasher):
+        hashes = window_hashes(words, WINDOW).view(np.int64)
+        if not len(hashes):
+            return []
+        plain = np.concatenate([[0], np.cumsum(values == 0)])
+        usable = plain[WINDOW:] - plain[:-WINDOW] >= 2
+        if before is None:
+            places = np.cumsum(usable) - 1  # the first reading has the most plain words
+        else:
+            usable &= hashes != before
+        at, before = np.flatnonzero(usable), hashes
+        if members is not None:
+            at = at[members.may_hold(hashes[at])]
+        slots = values[at[:, None] + np.arange(WINDOW)].view(np.int64)
+        out += [{"at": a, "window": w, "slots": s} for a, w, s in zip(places[at].tolist(), hashes[at].tolist(), slots.tolist())]
+    return out
 
 
 def _template_windows(df: DataFrame, id_col: str, text_col: str, out: str, members: MemberFilter | None) -> DataFrame:
     @F.arrow_udf(_WINDOWS)
     def windows(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
-        kind = pa.list_(pa.struct([("window", pa.int64()), ("slots", pa.list_(pa.int64()))]))
+        kind = pa.list_(pa.struct([("at", pa.int64()), ("window", pa.int64()), ("slots", pa.list_(pa.int64()))]))
         for batch in texts:
             yield pa.array([_windows(t.as_py(), hasher, members) for t in batch], kind)
 
-    rows = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias(out), windows(F.col(text_col)).alias("w"))
-    return rows.select(out, F.explode("w").alias("w")).select(out, "w.window", F.col("w.slots").alias(f"{out}_slots"))
+    # Places of different texts under one id stay apart.
+    base = F.xxhash64(text_col).bitwiseAND(F.lit(-1 << 32))
+    rows = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias(out), base.alias("base"), windows(F.col(text_col)).alias("w"))
+    return rows.select(out, "base", F.explode("w").alias("w")).select(
+        out, (F.col("base") + F.col("w.at")).alias("at"), "w.window", F.col("w.slots").alias(f"{out}_slots"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -99,11 +116,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     items = materialize(_template_windows(benchmark, item_col, item_text, "item", None).distinct(), "item-windows")
     members = MemberFilter(docs.sparkSession, items, "window")
-    totals = items.groupBy("item").agg(F.countDistinct("window").alias("windows"))
-    matches = _template_windows(docs, id_col, text_col, "doc", members).join(items, "window")
+    totals = items.groupBy("item").agg(F.countDistinct("at").alias("windows"))
+    matches = _template_windows(docs, id_col, text_col, "doc", members).drop("at").join(items, "window")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("doc_slots").alias("b")), lambda p: p["a"] != 0)
-    # One row per document, item and window before anything is gathered, so a repeated passage adds nothing.
-    once = matches.groupBy("doc", "item", "window").agg(F.first(pairs).alias("pairs"))
+    # One row per document, item and place before anything is gathered, so a repeated passage adds nothing. Of several
+    # matches the one with the fewest changed values counts, then the one with the most values.
+    rated = matches.select("doc", "item", "at", pairs.alias("pairs")).select("doc", "item", "at", F.struct(
+        F.size(F.filter("pairs", lambda p: p["a"] != p["b"])).alias("changed"), (-F.size("pairs")).alias("fewer"), "pairs").alias("match"))
+    once = rated.groupBy("doc", "item", "at").agg(F.min("match")["pairs"].alias("pairs"))
     found = once.groupBy("doc", "item").agg(
         F.count("*").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"])))

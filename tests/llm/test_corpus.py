@@ -109,6 +109,15 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert got == {10: True, 11: False}
 
 
+def test_leaks_do_not_depend_on_the_rest_of_the_document(spark):
+    # Made-up item and document; the headings capitalise every word that starts a sentence of the item.
+    item = "The dog ran home. Later it slept there. Then rain fell hard. Soon everyone woke up. Nobody went outside again"
+    headings = "what The end and Later on and Then some and Soon enough and Nobody else"
+    docs = spark.createDataFrame([(1, f"{headings}. {item}. {headings}", "en"), (2, headings, "en")], DOCS)
+    got = decontam.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert [(r.doc_id, r.coverage, r.changed) for r in got] == [(1, 1.0, False)]
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Made-up personal data.
     text = "Mr. John Smith, Frau Anna Smith: j.s@mail.example.org, +1 (469) 555-3334 or +1-469-555-3334, 10.1.2.3"
