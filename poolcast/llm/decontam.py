@@ -3,8 +3,8 @@
 Numbers, names and units become typed placeholders, so a benchmark question
 with other numbers or names keeps its template. Windows of five template words
 are joined between documents and benchmark items. A document that holds most
-windows of an item is a leak if the placeholders also agree: the same value in
-the item must stand for the same value in the document.
+windows of an item, or a long passage of it, is a leak if the placeholders also
+agree: the same value in the item must stand for the same value in the document.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from poolcast.llm.common import MemberFilter, WordHasher, materialize, text_byte
 
 WINDOW = 5
 MIN_COVERAGE = 0.75  # share of an item's windows that a document must hold
+MIN_PASSAGE = 13  # consecutive words of an item that are a leak whatever share of the item they are
 MIN_CONSISTENCY = 0.5  # placeholder values of the item over distinct pairs of values; 1 if each has one partner
 
 #: Units that become a placeholder after a number.
@@ -110,9 +111,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Returns the document's id, the item's id, `coverage` (share of the item's
     windows found), `consistency` of the placeholders, and `changed` (whether
-    some value differs from the item's). Rows with a null id or text, and items
-    with fewer than five words or without a window of two plain words, never
-    match. Repeated rows count once. Other columns are ignored.
+    some value differs from the item's). For a document that holds only a
+    passage, the last two describe its longest one. Rows with a null id or
+    text, and items with fewer than five words or without a window of two plain
+    words, never match. Repeated rows count once. Other columns are ignored.
     """
     items = materialize(_template_windows(benchmark, item_col, item_text, "item", None).distinct(), "item-windows")
     members = MemberFilter(docs.sparkSession, items, "window")
@@ -124,11 +126,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     rated = matches.select("doc", "item", "at", pairs.alias("pairs")).select("doc", "item", "at", F.struct(
         F.size(F.filter("pairs", lambda p: p["a"] != p["b"])).alias("changed"), (-F.size("pairs")).alias("fewer"), "pairs").alias("match"))
     once = rated.groupBy("doc", "item", "at").agg(F.min("match")["pairs"].alias("pairs"))
-    found = once.groupBy("doc", "item").agg(
-        F.count("*").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"])))
-    leaks = found.join(totals, "item").select(
-        F.col("doc").alias(id_col), F.col("item").alias(item_col), (F.col("found") / F.col("windows")).alias("coverage"),
-        F.when(F.size("pairs") > 0, values / F.size("pairs")).otherwise(1.0).alias("consistency"),
-        F.exists("pairs", lambda p: p["a"] != p["b"]).alias("changed"))
-    return leaks.where((F.col("coverage") >= MIN_COVERAGE) & (F.col("consistency") >= MIN_CONSISTENCY))
+
+    def consistency(pairs: Column) -> Column:
+        values = F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"])))
+        return F.when(F.size(pairs) > 0, values / F.size(pairs)).otherwise(1.0)
+
+    # Consecutive places keep the same distance to their rank, so each such distance is one passage.
+    rank = F.row_number().over(Window.partitionBy("doc", "item").orderBy("at"))
+    passages = once.withColumn("passage", F.col("at") - rank).groupBy("doc", "item", "passage").agg(
+        F.count("*").alias("n"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
+    found = passages.groupBy("doc", "item").agg(
+        F.sum("n").alias("found"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("all"),
+        F.max(F.when(consistency(F.col("pairs")) >= MIN_CONSISTENCY, F.struct("n", "pairs"))).alias("longest"))
+    coverage = F.col("found") / F.col("windows")
+    whole = (coverage >= MIN_COVERAGE) & (consistency(F.col("all")) >= MIN_CONSISTENCY)
+    long = F.coalesce(F.col("longest.n") > MIN_PASSAGE - WINDOW, F.lit(False))
+    leaks = found.join(totals, "item").where(whole | long).withColumn("pairs", F.when(whole, F.col("all")).otherwise(F.col("longest.pairs")))
+    return leaks.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), coverage.alias("coverage"),
+                        consistency(F.col("pairs")).alias("consistency"),
+                        F.exists("pairs", lambda p: p["a"] != p["b"]).alias("changed"))

@@ -118,6 +118,15 @@ def test_leaks_do_not_depend_on_the_rest_of_the_document(spark):
     assert [(r.doc_id, r.coverage, r.changed) for r in got] == [(1, 1.0, False)]
 
 
+def test_a_long_passage_of_an_item_is_a_leak(spark):
+    # Made-up item of 300 words; one document quotes 200 of them, one a question at its end, one only a few words.
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    docs = spark.createDataFrame([(1, " ".join(words[50:250]), "en"), (2, "so " + " ".join(words[-15:]), "en"),
+                                  (3, " ".join(words[20:30]), "en")], DOCS)
+    got = decontam.find_leaks(docs, spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")).collect()
+    assert {r.doc_id: round(r.coverage, 2) for r in got} == {1: 0.66, 2: 0.04}
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Made-up personal data.
     text = "Mr. John Smith, Frau Anna Smith: j.s@mail.example.org, +1 (469) 555-3334 or +1-469-555-3334, 10.1.2.3"
