@@ -143,6 +143,29 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert phones[0] == phones[1]
 
 
+def replaced(spark, texts: list[str]) -> list[str]:
+    rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key")
+    return [r.text for r in rows.orderBy("doc_id").collect()]
+
+
+def test_whole_names_and_national_phone_numbers_are_replaced(spark):
+    # Made-up names and numbers.
+    names = ["Señor Juan García López", "Mr. John Paul Smith", "Señora García-López", "Herr Dr. Jan von der Heide", "Mr. J. R. O'Brien",
+             "Mr. SMITH", "Господин Пётр Ильич Чайкин"]
+    phones = ["(469) 555-3334", "469-555-3334", "0171 2345678", "030/1234567 89", "06 12 34 56 78", "8 (495) 123-45-67"]
+    kept = ["on 01-02-2024 12 of 0.123456789 and 1 000 000", "see Lee (1999) 25 100-110", "10 200 300 4000 or 2024-01-02 10"]
+    got = replaced(spark, [f"with {x}, then" for x in names + phones] + kept)
+    for old, new in zip(names, got):
+        words = [w for w in old.replace("-", " ").replace("'", " ").split()[1:] if w not in ("Dr.", "von", "der")]
+        assert not set(words) & set(new.replace("-", " ").replace("'", " ").replace(",", "").split()), (old, new)
+        assert new.startswith(f"with {old.split()[0]} ") and new.endswith(", then")
+    assert "Herr Dr. " in got[3] and " von der " in got[3]
+    assert got[1].split()[-2].lower() == got[5].split()[-2].lower()  # one surname in both
+    for old, new in zip(phones, got[len(names):]):
+        assert old not in new and [c.isdigit() for c in new] == [c.isdigit() for c in f"with {old}, then"]
+    assert got[-len(kept):] == kept
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Made-up texts in two invented languages; toxic ones hold one bad word, poor ones repeat a word.
