@@ -7,7 +7,8 @@ everywhere and nobody without the key can guess it. Replacements are checked
 against each other and against the originals; an entity whose replacement is
 taken gets another one.
 
-A name is replaced word by word, so "Mr. John Smith" and "Mr. Smith" still
+A name is replaced word by word, and different words get different ones. So
+different full names stay different, and "Mr. John Smith" and "Mr. Smith" still
 share their surname. A phone number with and without its country code counts
 as two.
 """
@@ -112,11 +113,12 @@ def _syllables(stream: Column, script: str, count: Column) -> Column:
 
 
 def _name_word(word: Column, kind: Column, stream: Column, attempt: Column) -> Column:
-    """A name in the script and case of `word`."""
+    """A name in the script and case of `word`. Each attempt has more names to choose from than the one before."""
     def made(script: str) -> Column:
         first = F.when(kind == "female", _pick(FIRST_NAMES["female", script], stream, 1)).otherwise(
             _pick(FIRST_NAMES["male", script], stream, 1))
-        return F.when(kind == "surname", F.initcap(_syllables(stream, script, attempt + 5))).otherwise(first)
+        return F.when(kind == "surname", F.initcap(_syllables(stream, script, attempt + 5))).otherwise(
+            F.concat(first, _syllables(stream, script, F.when(attempt > 0, attempt + 1).otherwise(0))))
 
     new = F.when(word.rlike(r"^\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
     return F.when(word == F.upper(word), F.upper(new)).otherwise(new)
@@ -184,7 +186,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     every = F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0))
     parts = docs.select(F.col(id_col).alias("id"), F.explode(every).alias("entity")).select("id", F.explode(_parts(F.col("entity"))).alias("p"))
-    occurrences = materialize(parts.where("p.kind not in ('initial', 'male', 'female')").select(
+    occurrences = materialize(parts.where("p.kind != 'initial'").select(
         "id", F.col("p.part").alias("entity"), "p.kind", _canonical(F.col("p.part"), F.col("p.kind")).alias("canonical")).distinct(), "found")
     retries = _retries(occurrences, key)
     by_doc = materialize(

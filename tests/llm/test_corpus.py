@@ -166,6 +166,13 @@ def test_whole_names_and_national_phone_numbers_are_replaced(spark):
     assert got[-len(kept):] == kept
 
 
+def test_people_with_one_surname_stay_different(spark):
+    # Made-up names.
+    given = ["Al", "Bo", "Cy", "Ed", "Guy", "Ian", "Jim", "Ken", "Lee", "Max", "Ned", "Oz", "Pat", "Ray", "Sam", "Tom", "Ugo", "Vic", "Wes", "Zed"]
+    got = replaced(spark, [f"Mr. {g} Smith" for g in given])
+    assert len(set(got)) == len(given) and len({g.split()[-1] for g in got}) == 1
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Made-up texts in two invented languages; toxic ones hold one bad word, poor ones repeat a word.
