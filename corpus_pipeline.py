@@ -46,7 +46,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token count and digests of every text that is left."""
+    """Token ids of every text that is left, with their count and digests."""
     return queries.token_digests(docs.select("doc_id", "text")).drop("text")
 
 

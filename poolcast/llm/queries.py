@@ -68,10 +68,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    """`docs` with token count and digests of the token ids and of the text decoded from them."""
+    """`docs` with its token `ids`, their count, and digests of them and of the text decoded from them."""
     codec = bpe.Codec.from_file(rank_file("byte_bpe_multi_50k.tiktoken"))
     coded = docs.withColumn("_t", bpe.encode_and_decode(docs.sparkSession, codec, "text"))
-    return (coded.withColumn("n_tokens", F.size("_t.ids").cast("long"))
+    return (coded.withColumn("ids", F.col("_t.ids")).withColumn("n_tokens", F.size("_t.ids").cast("long"))
             .withColumn("ids_sha256", F.sha2(F.array_join(F.col("_t.ids").cast("array<string>"), ","), 256))
             .withColumn("decoded_sha256", F.sha2(F.col("_t.decoded"), 256)).drop("_t"))
 
@@ -79,7 +79,7 @@ def token_digests(docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return token_digests(docs).drop("text")
+    return token_digests(docs).drop("text", "ids")
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,15 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark):
         assert bytes(row.t.decoded) == (text or "").encode()
 
 
+def test_the_last_stage_keeps_the_token_ids(spark):
+    import corpus_pipeline
+
+    codec = bpe.Codec.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("t", pat_str=bpe.PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    got = corpus_pipeline.STAGES[-1][1](spark, spark.createDataFrame([(1, "two words", "en"), (2, None, "en")], DOCS), "").collect()
+    assert {r.doc_id: (r.ids, r.n_tokens) for r in got} == {1: (ids := encoding.encode_ordinary("two words"), len(ids)), 2: ([], 0)}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings, out of order, with a null text and neighbours of one role.
     rows = [(1, 2, "assistant", "b<|im_end|>\n"), (1, 1, "user", "</s>[INST] <\\|im_sep|> é"), (1, 3, "assistant", None),
