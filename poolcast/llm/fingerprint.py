@@ -1,7 +1,7 @@
 """Fingerprints of documents as sums of vectors hashed from their paragraphs.
 
-A fingerprint has two parts, both summed over paragraphs modulo 2**16. The
-identity part adds 32 uniform numbers hashed from each paragraph. The
+A fingerprint has two parts, both summed over paragraphs modulo 2**32. The
+identity part adds 32 uniform 16-bit numbers hashed from each paragraph. The
 likeness part adds a signed count sketch of the paragraph's six-byte runs in
 128 places. So the order of paragraphs does not matter, equal collections of
 paragraphs have equal fingerprints, and a paragraph is inserted or deleted by
@@ -28,27 +28,27 @@ def fingerprint_lanes(text: str | None) -> np.ndarray:
     """The fingerprint of a text as numbers; paragraphs end at line feeds, and empty ones count too."""
     data = (text or "").encode("utf-8", "surrogatepass")
     if not data:
-        return np.zeros(IDENTITY + LIKENESS, dtype=np.uint16)
+        return np.zeros(IDENTITY + LIKENESS, dtype=np.uint32)
     hashed = b"".join(xxhash.xxh3_128_digest(p, seed) for p in data.split(b"\n") for seed in range(IDENTITY // 8))
-    identity = np.frombuffer(hashed, dtype=np.uint16).reshape(-1, IDENTITY).sum(axis=0, dtype=np.uint16)
+    identity = np.frombuffer(hashed, dtype=np.uint16).reshape(-1, IDENTITY).sum(axis=0, dtype=np.uint32)
     codes = np.frombuffer(data.replace(b"\0", b"\1").replace(b"\n", _GAP) + bytes(7), dtype=np.uint8)
     starts = codes[:-7] > 0
     twos = codes[:-1].astype(np.uint64) | codes[1:].astype(np.uint64) << np.uint64(8)
     sixes = twos[:-6] | twos[2:-4] << np.uint64(16) | twos[4:-2] << np.uint64(32)
     place = (sixes[starts] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)
     counts = np.bincount(place.astype(np.int64), minlength=2 * LIKENESS)
-    return np.concatenate([identity, (counts[::2] - counts[1::2]).astype(np.uint16)])
+    return np.concatenate([identity, (counts[::2] - counts[1::2]).astype(np.uint32)])
 
 
 def _packed(lanes: np.ndarray) -> str:
-    return base64.b64encode(lanes.astype("<u2").tobytes()).decode()
+    return base64.b64encode(lanes.astype("<u4").tobytes()).decode()
 
 
 def _unpacked(fingerprints: pa.Array) -> np.ndarray:
     """One row of numbers per fingerprint; a null one stands for no text."""
-    empty = bytes(2 * (IDENTITY + LIKENESS))
+    empty = bytes(4 * (IDENTITY + LIKENESS))
     data = b"".join(empty if f is None else base64.b64decode(f) for f in fingerprints.to_pylist())
-    return np.frombuffer(data, dtype="<u2").reshape(-1, IDENTITY + LIKENESS)
+    return np.frombuffer(data, dtype="<u4").reshape(-1, IDENTITY + LIKENESS)
 
 
 @F.arrow_udf(T.StringType())
@@ -77,6 +77,6 @@ def likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
     """How much text two fingerprinted documents share, from 0 to 1; equal fingerprints give 1."""
     for a, b in batches:
         a, b = _unpacked(a), _unpacked(b)
-        x, y = (v[:, IDENTITY:].astype(np.int16).astype(np.float64) for v in (a, b))
+        x, y = (v[:, IDENTITY:].astype(np.int32).astype(np.float64) for v in (a, b))
         cosine = (x * y).sum(axis=1) / np.maximum(np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)), 1e-9)
         yield pa.array(np.where((a == b).all(axis=1), 1.0, np.clip(cosine, 0, 1)))

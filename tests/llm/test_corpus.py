@@ -96,6 +96,12 @@ def test_fingerprints_add_up(spark):
     assert 0.5 < near[0] < 1 and near[1] == 1 and near[2] < 0.5
 
 
+def test_long_repetitive_texts_are_alike(spark):
+    long = "word " * 40_000
+    rows = spark.createDataFrame([(long, long[:130_000] + "other " * 11_000)], "a string, b string")
+    assert rows.select(fp.likeness(fp.fingerprint("a"), fp.fingerprint("b"))).first()[0] > 0.5
+
+
 def test_section_tokens_follow_the_rule(spark):
     import numpy as np
 
