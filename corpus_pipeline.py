@@ -26,9 +26,20 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. Rows that share an id stay or go together."""
-    dropped = neardup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(materialize(dropped, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, and one of all rows with the same id and text.
+
+    Rows that share an id but not the text stay or go together. A row without an id takes part under a number made
+    from its text; those numbers are high, so that of a group rather a row with an id is kept.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), made))
+    dropped = neardup.near_duplicates(keyed, "_key").where("not kept").select("_key").distinct()
+    left = keyed.join(materialize(dropped, "near-duplicates"), "_key", "left_anti")
+    repeated = materialize(left.groupBy("_key").agg(F.count("*").alias("n")).where("n > 1").select("_key"), "repeated-ids")
+    if not repeated.isEmpty():
+        once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "text"])
+        left = left.join(repeated, "_key", "left_anti").unionByName(once)
+    return left.select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

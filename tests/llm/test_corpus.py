@@ -52,6 +52,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in got if r.doc_id}[4] == 1
 
 
+def test_repeated_rows_and_copies_without_an_id_stay_once(spark):
+    import corpus_pipeline
+
+    # Made-up documents: one delivered twice, copies without an id, and one id with two texts.
+    rows = [(1, "a b c d e f", "en"), (1, "a b c d e f", "en"), (None, "a b c d e f", "en"), (None, "g h i j k l", "en"),
+            (None, "g h i j k l", "en"), (None, "g  h i j k l", "en"), (2, "m n o p q r", "en"), (2, "s t u v w x", "en")]
+    got = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in got) == [
+        (0, "g h i j k l"), (1, "a b c d e f"), (2, "m n o p q r"), (2, "s t u v w x")]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
