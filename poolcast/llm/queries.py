@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolcast.llm import attribution, bpe, decontam, langid, neardup, quality, surrogates, toxicity
+from poolcast.llm import (attribution, bpe, centroids, decontam, langid, neardup, quality, ranked, simhash, surrogates,
+                          toxicity)
 from poolcast.llm.common import in_fold, read_table
 
 SURROGATE_KEY_CONF = "poolcast.surrogateKey"
@@ -94,3 +95,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = langid.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), langid.identify(spark, model, "text").alias("l"))
     return found.select("doc_id", "held_out", "l.*")
+
+
+def near_duplicates_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its group of near duplicates."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance and the inertia."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
