@@ -3,8 +3,8 @@
 A fingerprint is 32 segments of two bits. Counting the ones of each segment
 maps it to a point with 32 coordinates from 0 to 2. The Manhattan distance of
 two points is never larger than the number of differing bits, so it may rule
-out pairs. Points are laid into grids: the axes form seven groups, and of two
-points at distance 4 or less at least three groups agree. Each choice of three
+out pairs. Points are laid into grids: the axes form eight groups, and of two
+points at distance 4 or less at least four groups agree. Each choice of four
 groups is one grid, whose cells hold the points that agree there. Within a
 cell, a range join on the Manhattan distance proposes pairs, and the
 fingerprints confirm them.
@@ -29,7 +29,8 @@ from poolcast.llm.components import connected_components
 SHINGLE_WORDS = 4
 SEED = 42
 MOST_BITS = 4  # fingerprints link at so many differing bits
-GROUPS = 7
+GROUPS = 8
+SMALL_CELL = 16  # up to so many members are compared directly
 _SEGMENTS = 32
 _LOW = 0x5555555555555555  # the lower bit of each segment
 _SPACE = re.compile(rb"[\x20\x09-\x0D]+")
@@ -92,26 +93,37 @@ def _near(a: str, b: str) -> Column:
     return (_differing(f"{a}.point", f"{b}.point") <= MOST_BITS) & (_differing(f"{a}.print", f"{b}.print") <= MOST_BITS)
 
 
+def _pairs(x: DataFrame, y: DataFrame, also: Column) -> DataFrame:
+    """Near pairs of members `x` and `y` that share a cell."""
+    pairs = x.join(y, (x["cell"] == y["cell"]) & also & _near("x", "y"))
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def _links(prints: DataFrame) -> DataFrame:
     """Links that connect all fingerprints at few differing bits, without pairing the members of a dense cell.
 
-    `prints` has distinct fingerprints `print` with an `id` each. First every
-    member of a cell is compared with one of them, its hub. Then only members
-    outside the hub's component are compared with those of other components.
+    `prints` has distinct fingerprints `print` with an `id` each. Members of
+    small cells are compared with each other. In a dense cell every member is
+    first compared with one of them, its hub. Then only members outside the
+    hub's component are compared with those of other components.
     """
     point = segment_counts(F.col("print"))
     cells = F.array(*[F.xxhash64(F.lit(i), point.bitwiseAND(F.lit(mask))) for i, mask in enumerate(_grids())])
     members = prints.select("id", "print", F.explode(cells).alias("cell"))
-    hubs = (members.groupBy("cell").agg(F.count("*").alias("size"), F.min(F.struct("id", "print")).alias("hub"))
-            .where("size > 1").select("cell", "size", F.struct(F.col("hub.id").alias("id"), F.col("hub.print").alias("print"),
-                                                               segment_counts(F.col("hub.print")).alias("point")).alias("hub")))
-    me = F.struct("id", "print", point.alias("point")).alias("me")
-    shared = materialize(members.select("cell", me).join(hubs, "cell").where("me.id <> hub.id"), "shared-cells")
-    star = shared.where(_near("me", "hub")).select(F.col("me.id").alias("a"), F.col("hub.id").alias("b"))
-    star = materialize(star.distinct(), "star-links")
-
-    found = connected_components(star)
-    placed = shared.where("size > 2").select("cell", "me", F.col("hub.id").alias("hub"))
+    dense = materialize(members.groupBy("cell").count().where(F.col("count") > SMALL_CELL).select("cell"), "dense-cells")
+    member = F.struct("id", "print", point.alias("point"))
+    sparse = members.join(dense, "cell", "left_anti")
+    direct = _pairs(sparse.select("cell", member.alias("x")), sparse.select("cell", member.alias("y")),
+                    F.col("x.id") < F.col("y.id")).distinct()
+
+    crowded = materialize(members.join(dense, "cell").select("cell", member.alias("me")), "dense-members")
+    hubs = crowded.groupBy("cell").agg(F.min("me").alias("hub"))
+    crowded = materialize(crowded.join(hubs, "cell").where("me.id <> hub.id"), "members-and-hubs")
+    star = crowded.where(_near("me", "hub")).select(F.col("me.id").alias("a"), F.col("hub.id").alias("b")).distinct()
+    links = materialize(direct.union(star), "near-links")
+
+    found = connected_components(links)
+    placed = crowded.select("cell", "me", F.col("hub.id").alias("hub"))
     for column, source in (("component", "me.id"), ("hub_component", "hub")):
         names = found.select(F.col("id").alias("_id"), F.col("component").alias(column))
         placed = (placed.withColumn("_id", F.col(source)).join(names, "_id", "left")
@@ -120,8 +132,7 @@ def _links(prints: DataFrame) -> DataFrame:
     x = placed.where("outside").select("cell", F.col("me").alias("x"), F.col("component").alias("cx"))
     y = placed.select("cell", F.col("me").alias("y"), F.col("component").alias("cy"), F.col("outside").alias("oy"))
     once = (F.col("x.id") < F.col("y.id")) | ~F.col("oy")
-    more = x.join(y, (x["cell"] == y["cell"]) & (F.col("cx") != F.col("cy")) & once & _near("x", "y"))
-    return star.union(more.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    return links.union(_pairs(x, y, (F.col("cx") != F.col("cy")) & once).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
