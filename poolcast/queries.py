@@ -27,11 +27,13 @@ from poolcast.streaming import results_stream
 
 # The instant at which the landed tournament is settled and reported.
 REPORT_AS_OF = "2030-07-13T00:00:00Z"
+# When the race for first place is examined: the knockout rounds are under way and much is still open.
+RACE_AS_OF = "2030-07-06T00:00:00Z"
 
 
-def _pool(spark: SparkSession, path: str) -> Pool:
+def _pool(spark: SparkSession, path: str, default: str = REPORT_AS_OF) -> Pool:
     ensure_utc(spark)
-    return Pool(RawInputs(spark, path), as_of(spark, REPORT_AS_OF))
+    return Pool(RawInputs(spark, path), as_of(spark, default))
 
 
 def _raw(spark: SparkSession, path: str) -> RawInputs:
@@ -376,4 +378,12 @@ def rank_movement(spark: SparkSession, path: str) -> DataFrame:
 
 
 def eliminated_participants(spark: SparkSession, path: str) -> DataFrame:
-    return elimination.eliminated_participants(_pool(spark, path).scored_snapshot)
+    """Who can no longer finish first, as of `RACE_AS_OF`."""
+    pool = _pool(spark, path, RACE_AS_OF)
+    return elimination.eliminated_participants(pool.scored, pool.outcomes)
+
+
+def open_match_scenarios(spark: SparkSession, path: str) -> DataFrame:
+    """How many could still finish first after each ending of each open match, as of `RACE_AS_OF`."""
+    pool = _pool(spark, path, RACE_AS_OF)
+    return elimination.open_match_scenarios(pool.scored, pool.outcomes)

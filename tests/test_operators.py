@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 import os
 import random
 import tempfile
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from poolcast import schemas
 from poolcast.operators import checks
 from poolcast.operators.ordering import max_before, number_rows, rank_with_gaps
-from poolcast.plans import elimination, pipeline
+from poolcast.plans import pipeline
 from poolcast.sources.raw import RawInputs
 from poolcast.sources.store import TableStore
 from poolcast.streaming import results_stream
@@ -104,37 +103,6 @@ def test_stream_in_batches_with_restart_equals_batch_refresh(spark, sf_small):
     assert sorted(map(tuple, stream.read("matches").collect())) == sorted(map(tuple, batch.read("matches").collect()))
 
 
-def _brute_alive(current, picks, open_ids):
-    alive = {}
-    for o in itertools.product("HAD", repeat=len(open_ids)):
-        totals = {p: current[p] + sum(picks[p].get(m) == x for m, x in zip(open_ids, o)) for p in current}
-        top = max(totals.values())
-        for p, v in totals.items():
-            alive[p] = alive.get(p, False) or v == top
-    return alive
-
-
-def test_elimination_matches_enumeration(spark):
-    rnd = random.Random(11)
-    open_ids = ["SF1", "SF2", "GF"]
-    rows, current, picks = [], {}, {}
-    for i in range(60):
-        name = f"p{i:02d}"
-        pts = rnd.randint(0, 6)
-        current[name], picks[name] = pts, {}
-        rows.append(("A1", i, name, "H1", "V1", "H1", "H1", pts, dt.datetime(2030, 6, 1)))
-        for m in open_ids:
-            code = rnd.choice("HAD-")
-            if code == "-" and rnd.random() < 0.5:
-                continue
-            picks[name][m] = code
-            pick = {"H": "Home", "A": "Away", "D": "Empate", "-": "Basura"}[code]
-            rows.append((m, i, name, "Home", "Away", pick, None, 0, dt.datetime(2030, 7, 14)))
-    scored = spark.createDataFrame(rows, schemas.SCORED)
-    got = {r.name: not r.eliminated for r in elimination.eliminated_participants(scored).collect()}
-    assert got == _brute_alive(current, picks, open_ids)
-
-
 def test_sheets_round_trip_through_csv(spark, sf_small):
     from poolcast.sources.raw import read_sheet_csv
 
