@@ -17,9 +17,16 @@ INCOMPLETE = "incomplete"
 
 
 def parsed(body: Column) -> Column:
-    """The one JSON value that `body` holds; null if it is not JSON or something follows the value."""
+    """The one JSON value that `body` holds; null if it is not JSON or something follows the value.
+
+    The parser ignores what follows a complete value. So the body is parsed
+    inside brackets and inside braces: text that closes one of them early is
+    no value inside the other.
+    """
     values = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    alone = F.try_variant_get(values, "$[1]", "variant").isNull() & named.isNotNull()
+    return F.when(alone, F.try_variant_get(values, "$[0]", "variant"))
 
 
 def _type_of(v: Column, path: str) -> Column:

@@ -149,6 +149,39 @@ def lost_knockout_rows(form_rows: DataFrame, name_aliases: DataFrame, opts: Form
     return ko.join(names.hint("merge"), "nombre", "left_anti").select("tab", "row_pos", "nombre")
 
 
+def recover_knockout_rows(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Question],
+                          outcomes: DataFrame, opts: FormOptions = DEFAULT) -> DataFrame:
+    """Lost knockout rows that belong to a participant once their name is cleaned like a group name.
+
+    `picks` and `points` are what each row would restore. `conflict` marks a
+    row whose participant has another row in the same tab, lost or not.
+    """
+    participants = load_participants(form_rows, name_aliases, opts)
+    names = participants.hint("merge")
+    sheet = form_rows.where(F.col("tab") != opts.group_tab).select("tab", "row_pos", "nombre", "picks")
+    rows = distinct_sheet_rows(sheet).withColumn("_clean", clean_name(F.col("nombre")))
+    aliases = dedup_aliases(name_aliases).select(F.col("alias").alias("_clean"), "canonical")
+    cleaned = rows.join(aliases, "_clean", "left").withColumn("_clean", F.coalesce("canonical", "_clean")).drop("canonical")
+    as_typed = names.select(F.col("name").alias("nombre"), F.lit(True).alias("_kept"))
+    placed = cleaned.join(as_typed, "nombre", "left")
+    # A row that was never lost belongs to the name as typed; a lost one to the cleaned name.
+    owner = F.when(F.col("_kept"), F.col("nombre")).otherwise(F.col("_clean"))
+    owned = sized(placed.withColumn("name", owner).join(names, "name"), "knockout-rows-by-owner")
+    shared = owned.groupBy("tab", "name").agg((F.count("*") > 1).alias("conflict"))
+    lost = owned.where("_kept is null").join(shared, ["tab", "name"])
+
+    results = {r.forms_match_id: r.spa_outcome for r in outcomes.select("forms_match_id", "spa_outcome").collect()}
+    picks, points = F.lit(0), F.lit(0)
+    for tab, asked in _by_tab(questions).items():
+        cells = [(F.get("picks", F.lit(q.col_pos)), results.get(q.label)) for q in asked]
+        given = sum((F.coalesce(c != S.PENDING, F.lit(False)).cast("int") for c, _ in cells), F.lit(0))
+        right = sum((F.coalesce(c == r, F.lit(False)).cast("int") for c, r in cells if r is not None), F.lit(0))
+        picks = F.when(F.col("tab") == tab, given).otherwise(picks)
+        points = F.when(F.col("tab") == tab, right).otherwise(points)
+    return lost.select("tab", "row_pos", "nombre", "participant_id", "name", picks.cast("long").alias("picks"),
+                       points.cast("long").alias("points"), "conflict")
+
+
 # ---- predictions ------------------------------------------------------------
 
 def _fix(c: Column, fixes: tuple[tuple[str, str], ...]) -> Column:
@@ -166,7 +199,7 @@ def _by_tab(questions: list[Question]) -> dict[str, list[Question]]:
 
 
 def answer_rows(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Question],
-                opts: FormOptions = DEFAULT) -> DataFrame:
+                opts: FormOptions = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct sheet row as (key, tab, row_pos, answers of registered questions).
 
     The key is the cleaned name for group rows and the raw name for knockout
@@ -174,7 +207,7 @@ def answer_rows(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Q
     registered questions are kept with no answers, since the name rules still
     apply to them. Answers travel as plain string arrays (free-text comments
     are dropped before the shuffle); labels are attached by position when the
-    rows are exploded.
+    rows are exploded. `carry` names further columns of the sheet to keep.
     """
     by_tab = _by_tab(questions)
     none = F.array().cast("array<string>")
@@ -184,20 +217,20 @@ def answer_rows(form_rows: DataFrame, name_aliases: DataFrame, questions: list[Q
         return F.array(*[_fix(c, opts.group_fixes) if fix else c for c in cells])
 
     group_q = by_tab.get(opts.group_tab, [])
-    named = named_group_rows(form_rows, name_aliases, opts, keep=["picks"])
-    group = named.select(F.col("name").alias("key"), "tab", "row_pos",
+    named = named_group_rows(form_rows, name_aliases, opts, keep=["picks", *carry])
+    group = named.select(F.col("name").alias("key"), "tab", "row_pos", *carry,
                          (picked(group_q, True) if group_q else none).alias("answers"))
     ko_tabs = [t for t in by_tab if t != opts.group_tab]
     answers = none
     for t in ko_tabs:
         answers = F.when(F.col("tab") == t, picked(by_tab[t], False)).otherwise(answers)
     ko = form_rows.where(F.col("tab") != opts.group_tab).select(
-        F.col("nombre").alias("key"), "tab", "row_pos", answers.alias("answers"))
+        F.col("nombre").alias("key"), "tab", "row_pos", *carry, answers.alias("answers"))
     return group.unionByName(ko).dropDuplicates(["tab", "row_pos"])
 
 
 def prepared_rows(form_rows: DataFrame, form_headers: DataFrame, name_aliases: DataFrame, matches: DataFrame,
-                  opts: FormOptions = DEFAULT) -> tuple[list[Question], DataFrame]:
+                  opts: FormOptions = DEFAULT, carry: tuple[str, ...] = ()) -> tuple[list[Question], DataFrame]:
     """Registered questions and the answer rows, cleaned and de-duplicated once.
 
     The rows are checkpointed to the shared checkpoint folder, so validation,
@@ -206,7 +239,7 @@ def prepared_rows(form_rows: DataFrame, form_headers: DataFrame, name_aliases: D
     """
     workspace(form_rows.sparkSession)
     questions = registered_questions(form_headers, matches)
-    return questions, answer_rows(form_rows, name_aliases, questions, opts).checkpoint(eager=True)
+    return questions, answer_rows(form_rows, name_aliases, questions, opts, carry).checkpoint(eager=True)
 
 
 def _explode_answers(rows: DataFrame, questions: list[Question], keep: list[str]) -> DataFrame:
@@ -222,28 +255,29 @@ def _explode_answers(rows: DataFrame, questions: list[Question], keep: list[str]
             .select(*keep, F.element_at("_labels", F.col("_i") + 1).alias("label"), "pick"))
 
 
-def _translate(picks: DataFrame, team_sheet: DataFrame) -> DataFrame:
+def _translate(picks: DataFrame, team_sheet: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     teams = (team_sheet.select(F.col("spa_team").alias("pick"), "eng_team"))
     translated = picks.join(teams, "pick", "left")
     eng = F.coalesce(F.col("eng_team"), F.when(F.col("pick") == S.DRAW_ES, F.lit(S.DRAW_EN)), F.lit(S.PENDING))
     return translated.select("participant_id", "name", "forms_match_id", eng.alias("eng_pred"),
-                             F.coalesce(F.col("pick"), F.lit(S.PENDING)).alias("spa_pred"))
+                             F.coalesce(F.col("pick"), F.lit(S.PENDING)).alias("spa_pred"), *carry)
 
 
 def submitted_predictions(participants: DataFrame, rows: DataFrame, team_sheet: DataFrame,
-                          questions: list[Question]) -> DataFrame:
+                          questions: list[Question], carry: tuple[str, ...] = ()) -> DataFrame:
     """The predictions whose pick is not pending, without building the full grid.
 
     Sheet rows are matched to participants by name at row level (about six
     rows per participant), then exploded; unanswered questions never become
-    rows. Equals the full predictions minus the `Pendiente` rows.
+    rows. Equals the full predictions minus the `Pendiente` rows. Columns of
+    the sheet row named in `carry` stay with each of its picks.
     """
     roster = participants.select(F.col("name").alias("key"), "participant_id").hint("merge")
     named = rows.join(roster, "key", "inner")
-    cells = _explode_answers(named.withColumnRenamed("key", "name"), questions, ["participant_id", "name"])
+    cells = _explode_answers(named.withColumnRenamed("key", "name"), questions, ["participant_id", "name", *carry])
     submitted = (cells.where(F.col("pick").isNotNull() & (F.col("pick") != S.PENDING))
                  .withColumnRenamed("label", "forms_match_id"))
-    return _translate(submitted, team_sheet)
+    return _translate(submitted, team_sheet, carry)
 
 
 def candidate_predictions(participants: DataFrame, cells: DataFrame, team_sheet: DataFrame,

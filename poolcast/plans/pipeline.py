@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from poolcast import schemas
 from poolcast.operators.checks import refuse_if_any, union_all
 from poolcast.plans import forms, results, schedule, scoring
+from poolcast.session import sized
 from poolcast.sources.raw import RawInputs
 from poolcast.sources.store import TableStore
 
@@ -83,22 +84,68 @@ def refresh_results(store: TableStore, result_payloads: DataFrame, as_of: str) -
     return Refresh(resolved, results.quarantine_payloads(landed).count())
 
 
-def stage_scores(store: TableStore, matches: DataFrame) -> dict[str, str]:
+def stage_scores(store: TableStore, matches: DataFrame, open_apart: bool = False) -> dict[str, str | list[str]]:
     """Write `scored` and `leaderboard` for `matches`; the caller's commit makes them current.
 
-    The leaderboard is summed from the written scored table.
+    The leaderboard is summed from the written scored table. With
+    `open_apart`, the picks of each open match get a folder of their own, so
+    that `stage_settled` can replace them alone.
     """
     predictions = scoring.with_names(store.read("predictions"), store.read("participants"))
-    outcomes = scoring.match_outcomes(matches, store.read("teams"))
-    scored_path = store.stage("scored", scoring.score_pool(predictions, outcomes), scoring.scored_order())
-    scored = store.read_staged("scored", scored_path)
-    board_path = store.stage("leaderboard", scoring.leaderboard(scored), scoring.leaderboard_order())
-    return {"scored": scored_path, "leaderboard": board_path}
+    scored = scoring.score_pool(predictions, scoring.match_outcomes(matches, store.read("teams")))
+    if open_apart:
+        part = F.when(F.col("spa_outcome").isNull(), F.col("forms_match_id")).otherwise("")
+        scored_path = store.stage_parts("scored", scored, part, scoring.scored_order())
+    else:
+        scored_path = store.stage("scored", scored, scoring.scored_order())
+    board = scoring.leaderboard(store.read_staged("scored", scored_path))
+    return {"scored": scored_path, "leaderboard": store.stage("leaderboard", board, scoring.leaderboard_order())}
 
 
-def score_pool(store: TableStore) -> None:
+def stage_settled(store: TableStore, matches: DataFrame, settled: list[str]) -> dict[str, str | list[str]]:
+    """Score only the picks of newly settled matches, and add what they earn to the leaderboard.
+
+    An open match has earned nobody a point, so its old picks take nothing
+    away. All other picks stay in the files that hold them.
+    """
+    open_parts = store.parts("scored")
+    replaced = [open_parts[m] for m in settled if m in open_parts]
+    picks = store.read_staged("scored", replaced).select("forms_match_id", "participant_id", "name", "spa_pred")
+    outcomes = scoring.match_outcomes(matches.where(F.col("forms_match_id").isin(settled)), store.read("teams"))
+    path = store.stage("scored", scoring.score_pool(picks, outcomes), scoring.scored_order())
+    earned = scoring.leaderboard(store.read_staged("scored", path))
+    board = store.read("leaderboard").unionByName(earned).groupBy("name").agg(F.sum("total_points").alias("total_points"))
+    kept = [p for p in store.paths("scored") if p not in replaced]
+    return {"scored": [*kept, path], "leaderboard": store.stage("leaderboard", board, scoring.leaderboard_order())}
+
+
+def settle(store: TableStore, result_payloads: DataFrame, as_of: str, rescore: bool) -> None:
+    """Settle due matches and, with `rescore`, bring the scores up to date in the same step.
+
+    Picks are scored by difference if the stored scores follow the stored
+    tables and keep open matches apart; otherwise once in full. Without a
+    newly settled match, current scores are left alone.
+    """
+    matches = store.read("matches")
+    landed = results.landed_until(result_payloads, as_of)
+    resolved = sized(results.resolve_results(matches, results.parse_result_payloads(landed), as_of), "resolved")
+    settled = [r.forms_match_id for r in resolved.select("forms_match_id").collect()]  # at most the fixtures
+    outdated = rescore and (store.behind("leaderboard", schemas.BASE_TABLES) or not store.exists("leaderboard"))
+    if not settled and not outdated:
+        return
+    staged: dict[str, str | list[str]] = {"matches": store.stage("matches", results.apply_results(matches, resolved))}
+    if rescore:
+        refreshed = store.read_staged("matches", staged["matches"])
+        if outdated or not store.parts("scored"):
+            staged |= stage_scores(store, refreshed, open_apart=True)
+        else:
+            staged |= stage_settled(store, refreshed, settled)
+    store.commit(staged)
+
+
+def score_pool(store: TableStore, open_apart: bool = False) -> None:
     """Rewrite `scored` and `leaderboard` from the stored tables."""
-    store.commit(stage_scores(store, store.read("matches")))
+    store.commit(stage_scores(store, store.read("matches"), open_apart))
 
 
 def scheduled_refresh(store: TableStore, result_payloads: DataFrame, as_of: str) -> DataFrame:
@@ -108,15 +155,30 @@ def scheduled_refresh(store: TableStore, result_payloads: DataFrame, as_of: str)
     files, since every write lands in a new folder.
     """
     if not store.exists("leaderboard"):
-        score_pool(store)
+        score_pool(store, open_apart=True)
     before = store.read("leaderboard").withColumnRenamed("total_points", "points_before")
-    refresh_results(store, result_payloads, as_of)
-    score_pool(store)
+    settle(store, result_payloads, as_of, rescore=True)
     after = store.read("leaderboard").withColumnRenamed("total_points", "points_after")
     return (before.join(after, "name", "inner").where(F.col("points_before") != F.col("points_after"))
             .select("name", "points_before", "points_after"))
 
 
+def backfill_refreshes(store: TableStore, result_payloads: DataFrame, first: str, runs: int) -> DataFrame:
+    """Settle the stored matches as `runs` daily refreshes from `first` would have, and return the log of the runs.
+
+    All runs are worked out in one pass. The matches after the last run and
+    the log become current together, so a backfill that stopped starts afresh,
+    and one that had ended gives the stored log again.
+    """
+    if not store.exists("refresh_log"):
+        matches = store.read("matches")
+        parsed = sized(results.parse_result_payloads(result_payloads), "parsed-documents")
+        resolved = sized(results.resolved_by_run(matches, parsed, first, runs), "resolved-by-run")
+        store.publish({"matches": results.apply_results(matches, resolved.where("result is not null")),
+                       "refresh_log": results.refresh_log(resolved, parsed, first, runs)})
+    return store.read("refresh_log")
+
+
 def rebuild_pool(store: TableStore, raw: RawInputs, as_of: str,
                  opts: forms.FormOptions = forms.DEFAULT) -> DataFrame:
     """Reset the base tables and rebuild everything from the raw inputs.

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolcast import settings as S
-from poolcast.functions.outcomes import match_label, pick_code
-from poolcast.functions.timefmt import format_kickoff, local_date
+from poolcast.functions.outcomes import match_label, pick_code, points
+from poolcast.functions.timefmt import format_kickoff, local_date, parse_form_time
 from poolcast.operators.ordering import number_rows, rank_with_gaps
 from poolcast.session import sized
 
@@ -34,6 +34,25 @@ def standings(leaderboard: DataFrame) -> DataFrame:
                          F.col("total_points").alias("aciertos"), F.col("numero").cast("int"))
 
 
+def deadline_standings(picks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Standings without the picks that were submitted after their own match had kicked off.
+
+    `picks` carries `submitted_at` of the sheet row that each pick comes from.
+    A submission at the very kick-off, or at an unreadable time, is not late.
+    Names whose picks are all late stay, with no points.
+    """
+    settled = sized(outcomes.select("forms_match_id", "spa_outcome", "date"))
+    late = F.coalesce(parse_form_time(F.col("submitted_at")) > F.col("date"), F.lit(False))
+    scored = (picks.join(settled, "forms_match_id", "left")
+              .select("name", late.alias("late"), points(F.col("spa_pred"), F.col("spa_outcome")).alias("points")))
+    totals = scored.groupBy("name").agg(
+        F.sum(F.when(~F.col("late"), F.col("points")).otherwise(0)).alias("points"),
+        F.count_if("late").alias("late_picks"),
+        F.sum(F.when(F.col("late"), F.col("points")).otherwise(0)).alias("late_points"))
+    totals = sized(totals, "deadline-totals")
+    return rank_with_gaps(totals, "points", "posicion").select("posicion", "name", "points", "late_picks", "late_points")
+
+
 def standings_summary(leaderboard: DataFrame) -> DataFrame:
     """Number of ranked participants and the leader (ties go to the smallest name)."""
     key = F.struct((-F.col("total_points")).alias("p"), F.col("name").alias("n"))

@@ -8,7 +8,7 @@ fills nulls and running it again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolcast.functions import payloads as P
@@ -102,6 +102,50 @@ def refresh_results(matches: DataFrame, parsed: DataFrame, as_of: str) -> DataFr
     return apply_results(matches, resolve_results(matches, parsed, as_of))
 
 
+_DAY = 86_400_000_000  # microseconds
+
+
+def _run_from(instant: Column, first: str) -> Column:
+    """Number of the first daily run at or after an instant; runs count from 0."""
+    waited = F.unix_micros(instant) - F.unix_micros(as_of_literal(first))
+    return F.greatest(F.ceil(waited / F.lit(_DAY)), F.lit(0)).cast("int")
+
+
+def resolved_by_run(matches: DataFrame, parsed: DataFrame, first: str, runs: int) -> DataFrame:
+    """For every match that falls due in a series of daily refreshes: `due_from`, and the run that settles it.
+
+    A match is settled in the first run by which it has kicked off and a
+    document that yields a result has landed. Of those landed by then, the one
+    with the lowest seq decides. `run` and `result` are null if no run does.
+    """
+    waiting = (matches.where(F.col("result").isNull() & F.col("date").isNotNull())
+               .select("forms_match_id", "api_match_id", _run_from(F.col("date"), first).alias("due_from"))
+               .where(F.col("due_from") < runs))
+    yielding = (document_results(parsed).where(F.col("doc_result").isNotNull())
+                .select("api_match_id", "seq", "doc_result", _run_from(F.col("fetched_at"), first).alias("landed"))
+                .where(F.col("landed") < runs))
+    earliest = yielding.groupBy("api_match_id").agg(F.min("landed").alias("first_landed"))
+    settling = (waiting.join(earliest, "api_match_id", "left")
+                .withColumn("run", F.when(F.col("first_landed").isNotNull(), F.greatest("due_from", "first_landed"))))
+    document = F.when(F.col("landed") <= F.col("run"), F.struct("seq", "doc_result"))
+    return (settling.join(yielding, "api_match_id", "left")
+            .groupBy("forms_match_id", "due_from", "run").agg(F.min(document).alias("d"))
+            .select("forms_match_id", "due_from", "run", F.col("d.doc_result").alias("result")))
+
+
+def refresh_log(resolved: DataFrame, parsed: DataFrame, first: str, runs: int) -> DataFrame:
+    """One row per daily run: matches due and settled, and documents landed and skipped since the run before."""
+    spark = parsed.sparkSession
+    spans = resolved.select("run", F.explode(F.sequence("due_from", F.coalesce("run", F.lit(runs - 1)))).alias("n"))
+    done = spans.groupBy("n").agg(F.count("*").alias("due"), F.count_if(F.col("run") == F.col("n")).alias("settled"))
+    landed = (parsed.groupBy(_run_from(F.col("fetched_at"), first).alias("n"))
+              .agg(F.count("*").alias("documents"), F.count_if(~F.col("usable")).alias("skipped")))
+    as_of = F.timestamp_micros(F.unix_micros(as_of_literal(first)) + F.col("n") * F.lit(_DAY))
+    days = spark.range(runs).select(F.col("id").cast("int").alias("n"))
+    return (days.join(done, "n", "left").join(landed, "n", "left")
+            .select(as_of.alias("as_of"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("due", "settled", "documents", "skipped")]))
+
+
 def overdue_matches(refreshed: DataFrame, result_payloads: DataFrame, as_of: str) -> DataFrame:
     """Due matches still unsettled after the refresh, with documents seen up to `as_of`."""
     due = due_matches(refreshed, as_of)

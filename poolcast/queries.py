@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolcast import settings as S
+from poolcast.operators.checks import refuse_if_any
 from poolcast.plans import elimination, forms, pipeline, reports, results, schedule
 from poolcast.plans.pool import Pool
 from poolcast.session import as_of, ensure_utc, fresh_folder
@@ -30,6 +31,9 @@ REPORT_AS_OF = "2030-07-13T00:00:00Z"
 # When the race for first place is examined: the knockout rounds are under way and much is still open.
 RACE_AS_OF = "2030-07-06T00:00:00Z"
 
+# The daily refreshes of the tournament.
+FIRST_REFRESH, DAILY_REFRESHES = "2030-06-14T00:00:00Z", 30
+
 
 def _pool(spark: SparkSession, path: str, default: str = REPORT_AS_OF) -> Pool:
     ensure_utc(spark)
@@ -131,6 +135,15 @@ def refresh_results(spark: SparkSession, path: str) -> DataFrame:
     return store.read("matches")
 
 
+def backfill_refreshes(spark: SparkSession, path: str) -> DataFrame:
+    """Log of a refresh at midnight for every day of the tournament, over matches loaded into a fresh store."""
+    raw = _raw(spark, path)
+    store = _store(spark, "backfill-refreshes")
+    pipeline.seed_teams(store, raw.team_sheet)
+    pipeline.load_matches(store, raw.fixture_sheet, raw.feed_docs, raw.team_sheet)
+    return pipeline.backfill_refreshes(store, raw.result_payloads, FIRST_REFRESH, DAILY_REFRESHES)
+
+
 def overdue_matches(spark: SparkSession, path: str) -> DataFrame:
     pool = _pool(spark, path)
     return results.overdue_matches(pool.refreshed, pool.raw.result_payloads, pool.as_of)
@@ -154,7 +167,7 @@ def _stream(spark: SparkSession, path: str, rescore: bool) -> TableStore:
     pipeline.load_matches(store, raw.fixture_sheet, raw.feed_docs, raw.team_sheet)
     if rescore:
         pipeline.load_predictions(store, raw.form_rows, raw.form_headers, raw.name_aliases)
-        pipeline.score_pool(store)
+        pipeline.score_pool(store, open_apart=True)
     source = os.path.join(path, "{result_payloads.parquet}")
     results_stream.run(spark, store, source, os.path.join(store.root, "_stream_checkpoint"), pool.as_of,
                        rescore=rescore)
@@ -217,6 +230,14 @@ def lost_knockout_rows(spark: SparkSession, path: str) -> DataFrame:
     return forms.lost_knockout_rows(raw.form_rows, raw.name_aliases)
 
 
+def recover_knockout_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Lost knockout rows with the participant they belong to, and the picks and points they would restore."""
+    pool = _pool(spark, path)
+    raw = pool.raw
+    questions = forms.registered_questions(raw.form_headers, pool.matches)
+    return forms.recover_knockout_rows(raw.form_rows, raw.name_aliases, questions, pool.outcomes)
+
+
 def validate_forms(spark: SparkSession, path: str) -> DataFrame:
     pool = _pool(spark, path)
     raw = pool.raw
@@ -299,7 +320,7 @@ def scheduled_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Score the pool before the refresh, then run the scheduled refresh and report changed totals."""
     pool = _pool(spark, path)
     store = _loaded_store(spark, pool, "scheduled-refresh")
-    pipeline.score_pool(store)
+    pipeline.score_pool(store, open_apart=True)
     return pipeline.scheduled_refresh(store, pool.raw.result_payloads, pool.as_of)
 
 
@@ -307,6 +328,17 @@ def standings(spark: SparkSession, path: str) -> DataFrame:
     return reports.standings(_pool(spark, path).leaderboard)
 
 
+def deadline_standings(spark: SparkSession, path: str) -> DataFrame:
+    """Standings with every pick voided that was submitted after its match had kicked off."""
+    pool = _pool(spark, path)
+    raw = pool.raw
+    questions, rows = forms.prepared_rows(raw.form_rows, raw.form_headers, raw.name_aliases, pool.matches,
+                                          carry=("submitted_at",))
+    refuse_if_any(forms.form_violations(rows, questions), "predictions load refused")
+    picks = forms.submitted_predictions(forms.participants_from_rows(rows), rows, pool.teams, questions, ("submitted_at",))
+    return reports.deadline_standings(picks, pool.outcomes)
+
+
 def standings_summary(spark: SparkSession, path: str) -> DataFrame:
     return reports.standings_summary(_pool(spark, path).leaderboard)
 

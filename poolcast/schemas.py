@@ -83,6 +83,7 @@ SCORED = _struct(
     ("date", TS),
 )
 LEADERBOARD = _struct(("name", S), ("total_points", L))
+REFRESH_LOG = _struct(("as_of", TS), ("due", L), ("settled", L), ("documents", L), ("skipped", L))
 
 STORED = {
     "teams": TEAMS,
@@ -91,6 +92,7 @@ STORED = {
     "predictions": PREDICTIONS,
     "scored": SCORED,
     "leaderboard": LEADERBOARD,
+    "refresh_log": REFRESH_LOG,
 }
 
 BASE_TABLES = ("teams", "matches", "participants", "predictions")

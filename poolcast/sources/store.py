@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from poolcast import schemas
@@ -23,6 +24,7 @@ _MANIFEST = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("paths", T.ArrayType(T.StringType())),
 ])
+_PART = "part"
 
 
 class TableStore:
@@ -95,17 +97,46 @@ class TableStore:
         out.write.mode("errorifexists").parquet(path)
         return path
 
-    def read_staged(self, name: str, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(path)
+    def stage_parts(self, name: str, df: DataFrame, part: Column, order: list[Column | str]) -> list[str]:
+        """Like `stage`, but with one folder for each value of `part`, named for that value; return all paths.
 
-    def commit(self, staged: dict[str, str], append: bool = False) -> int:
+        So a later write can replace some parts and keep the others. Use it for few values.
+        """
+        schema = self.schemas[name]
+        out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], F.concat(F.lit("_"), F.hex(part)).alias(_PART))
+        path = os.path.join(self.root, name, f"v{self.version() + 1:06d}-{uuid.uuid4().hex[:8]}")
+        (out.repartitionByRange(*order).sortWithinPartitions(_PART, *order)
+         .write.mode("errorifexists").partitionBy(_PART).parquet(path))
+        written = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(_PART, T.StringType())])).parquet(path)
+        return [f"{path}/{_PART}={r[_PART]}" for r in written.select(_PART).distinct().orderBy(_PART).collect()]
+
+    def parts(self, name: str) -> dict[str, str]:
+        """Folders of the current version that `stage_parts` wrote, by their value."""
+        found = {}
+        for path in self._load().get(name, (0, []))[1]:
+            label, _, value = path.rpartition("/")[2].partition("=")
+            if label == _PART:
+                found[bytes.fromhex(value[1:]).decode()] = path
+        return found
+
+    def paths(self, name: str) -> list[str]:
+        """All folders of the current version."""
+        return list(self._load().get(name, (0, []))[1])
+
+    def read_staged(self, name: str, path: str | list[str]) -> DataFrame:
+        paths = [path] if isinstance(path, str) else path
+        if not paths:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
+    def commit(self, staged: dict[str, str | list[str]], append: bool = False) -> int:
         """Make staged folders current, all in one manifest entry written last."""
         current = self._load()
         version = self.version() + 1
         entries = []
         for name, path in staged.items():
             previous = current.get(name, (0, []))[1] if append else []
-            entries.append((version, name, previous + [path]))
+            entries.append((version, name, previous + ([path] if isinstance(path, str) else path)))
         return self._enter(version, entries)
 
     def _enter(self, version: int, entries: list[tuple]) -> int:
