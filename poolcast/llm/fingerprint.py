@@ -72,11 +72,33 @@ def deleted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array([_packed(x) for x in _unpacked(a) - _unpacked(b)], pa.string())
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How much text each pair of fingerprints shares, from 0 to 1; one fingerprint in each row."""
+    x, y = (v[:, IDENTITY:].astype(np.int32).astype(np.float64) for v in (a, b))
+    cosine = (x * y).sum(axis=1) / np.maximum(np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)), 1e-9)
+    return np.where((a == b).all(axis=1), 1.0, np.clip(cosine, 0, 1))
+
+
 @F.arrow_udf(T.DoubleType())
 def likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """How much text two fingerprinted documents share, from 0 to 1; equal fingerprints give 1."""
     for a, b in batches:
-        a, b = _unpacked(a), _unpacked(b)
-        x, y = (v[:, IDENTITY:].astype(np.int32).astype(np.float64) for v in (a, b))
-        cosine = (x * y).sum(axis=1) / np.maximum(np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)), 1e-9)
-        yield pa.array(np.where((a == b).all(axis=1), 1.0, np.clip(cosine, 0, 1)))
+        yield pa.array(_alike(_unpacked(a), _unpacked(b)))
+
+
+_COMPARISON = (T.StructType().add("fingerprint", T.StringType()).add("edited_fingerprint", T.StringType())
+               .add("near_edited", T.DoubleType()).add("near_other", T.DoubleType()))
+
+
+@F.arrow_udf(_COMPARISON)
+def compared(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Fingerprints of a text and of its edited version, and how alike the text is to that and to a third text.
+
+    All of it takes one pass, so that no text crosses to Python twice.
+    """
+    for batch in batches:
+        text, edited, other = (np.array([fingerprint_lanes(t.as_py()) for t in texts]).reshape(-1, IDENTITY + LIKENESS)
+                               for texts in batch)
+        yield pa.StructArray.from_arrays(
+            [pa.array([_packed(x) for x in text], pa.string()), pa.array([_packed(x) for x in edited], pa.string()),
+             pa.array(_alike(text, edited)), pa.array(_alike(text, other))], [f.name for f in _COMPARISON])

@@ -38,3 +38,13 @@ def training_sample(labelled: DataFrame, label: str, id_col: str, rows: int, eve
     limit = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col(label)] if share else F.lit(0.0)
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30)) / (1 << 30)
     return labelled.where(draw < limit)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, rows: int) -> DataFrame:
+    """`docs` with a `label`, for about `rows` labelled ids, evenly from all labels.
+
+    The sample is drawn from the labels alone, so that only its texts leave
+    the scan. Its ids are few enough to broadcast at any input size.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label is not null")
+    return docs.join(F.broadcast(training_sample(known, "label", "id", rows, even=True)), "id")

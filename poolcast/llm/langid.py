@@ -23,7 +23,6 @@ from poolcast.llm.grams import characters, gram_counts, training_sample
 
 UNKNOWN = "und"
 TRAINING_ROWS = 4000  # labelled documents that the classifiers are fitted on
-MOST_LANGUAGES = 1000
 _BITS = 12
 _LETTER = regex.compile(r"\p{L}")
 
@@ -46,7 +45,7 @@ def codewords(classes: int) -> np.ndarray:
         return np.array([(1, *s) for s in splits], dtype=np.float32).T
     length = int(np.ceil(10 * np.log2(classes)))
     rng = np.random.default_rng(5)
-    codes = [rng.choice(np.float32([-1, 1]), (classes, length)) for _ in range(50)]
+    codes = [rng.choice(np.float32([-1, 1]), (classes, length)) for _ in range(50 if classes <= 1000 else 1)]
     return max(codes, key=lambda c: np.min(length - c @ c.T + 4 * length * np.eye(classes)))
 
 
@@ -81,10 +80,11 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          rows: int = TRAINING_ROWS) -> LanguageModel:
+          rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """Fit a model on a sample of about `rows` documents, spread evenly over the languages.
 
-    Rows whose text or language is null, or whose text has no letter, are not used.
+    Rows whose text or language is null, or whose text has no letter, are not
+    used. Without any other there is nothing to learn, and no model.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text is not null")
@@ -97,8 +97,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     sample = training_sample(known, "lang", "id", rows, even=True).where(F.col("text").rlike(r"\p{L}"))
     found = sample.select("lang", profiles("text").alias("profile")).collect()
     languages = sorted({r.lang for r in found})
-    if not 1 <= len(languages) <= MOST_LANGUAGES:
-        raise ValueError(f"the documents name {len(languages)} languages; 1 to {MOST_LANGUAGES} can be learned")
+    if not found:
+        return None
     place = {lang: i for i, lang in enumerate(languages)}
     vectors = np.frombuffer(b"".join(r.profile for r in found), dtype=np.float32).reshape(len(found), -1)
     return LanguageModel(languages, vectors, np.array([place[r.lang] for r in found]))
@@ -108,13 +108,16 @@ LANGUAGE = (T.StructType().add("lang_pred", T.StringType()).add("score", T.Doubl
             .add("ambiguous", T.BooleanType()))
 
 
-def identify(spark: SparkSession, model: LanguageModel, text: str | Column, margin: float = 0.1) -> Column:
+def identify(spark: SparkSession, model: LanguageModel | None, text: str | Column, margin: float = 0.1) -> Column:
     """A struct of `lang_pred`, `score` (0 to 1) and `ambiguous` for each text.
 
     A text that is null or has no letter is `und` with score 0 and not
     ambiguous. `ambiguous` is set if the scores of the best two languages
-    differ by less than `margin`; the best one is still named.
+    differ by less than `margin`; the best one is still named. Without a model
+    every text is `und`.
     """
+    if model is None:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(LANGUAGE)

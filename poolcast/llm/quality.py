@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from poolcast.llm.common import WordHasher, text_bytes
-from poolcast.llm.grams import characters, gram_counts, training_sample
+from poolcast.llm.grams import characters, gram_counts, labelled_texts
 
 TRAINING_ROWS = 4000  # labelled documents that vote; a vector takes 256 bytes
 DIRECTIONS, NEIGHBOURS = 64, 25
@@ -69,14 +69,14 @@ class QualityModel:
         return (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-          rows: int = TRAINING_ROWS) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+          rows: int = TRAINING_ROWS) -> QualityModel | None:
     """Fit the projection and keep the vectors of about `rows` labelled documents, evenly from both labels.
 
-    Rows with a null label are not used. Without any labelled row there is nothing to learn: an error.
+    Labels that are null or belong to no document are not used. Without any
+    other there is nothing to learn, and no model.
     """
-    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                            F.col(label_col).cast("int").alias("label")).where("label is not null")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     @F.arrow_udf(T.BinaryType())
     def vectors(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -84,15 +84,17 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         for batch in texts:
             yield pa.array([terms(t.as_py(), hasher).astype(np.float32).tobytes() for t in batch], pa.binary())
 
-    found = training_sample(known, "label", "id", rows, even=True).select("label", vectors("text").alias("v")).collect()
+    found = labelled_texts(texts, labels, id_col, label_col, rows).select("label", vectors("text").alias("v")).collect()
     if not found:
-        raise ValueError("no labelled document to learn from")
+        return None
     table = np.frombuffer(b"".join(r.v for r in found), dtype=np.float32).reshape(len(found), -1)
     return QualityModel(table, np.array([r.label for r in found]))
 
 
-def quality_score(spark: SparkSession, model: QualityModel, text: str | Column) -> Column:
-    """The chance, from 0 to 1, that a text has label 1. A null text counts as an empty one."""
+def quality_score(spark: SparkSession, model: QualityModel | None, text: str | Column) -> Column:
+    """The chance, from 0 to 1, that a text has label 1; 0 without a model. A null text counts as an empty one."""
+    if model is None:
+        return F.lit(0.0)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(T.DoubleType())

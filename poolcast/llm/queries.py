@@ -46,8 +46,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     `predicted` uses one cut for all; `flagged` uses the threshold calibrated for the document's language.
     """
     docs, held_out = read_table(spark, folder, "documents"), in_fold("doc_id", 4, 2)
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id").where(~held_out))
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", "lang", held_out.alias("held_out"),
                          toxicity.toxicity_score(spark, model, "text").alias("score"))
     return scored.select("doc_id", "held_out", "score", _decision(F.col("score")).alias("predicted"),
@@ -62,8 +61,7 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four of five folds of the labelled ones."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold("doc_id", 5, 0)
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality.train(docs.join(labels, "doc_id").where(~held_out))
+    model = quality.train(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(spark, model, "text").alias("score"))
     return scored.select("*", _decision(F.col("score")).alias("predicted"))
 

@@ -20,7 +20,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolcast.llm.common import materialize
+from poolcast.llm.common import materialize, unused
 
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
@@ -189,14 +189,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     occurrences = materialize(parts.where("p.kind != 'initial'").select(
         "id", F.col("p.part").alias("entity"), "p.kind", _canonical(F.col("p.part"), F.col("p.kind")).alias("canonical")).distinct(), "found")
     retries = _retries(occurrences, key)
+    of, attempts = unused(docs, "_id"), unused(docs, "_attempts")
     by_doc = materialize(
         occurrences.join(retries, ["kind", "canonical"]).groupBy("id")
-        .agg(F.map_from_entries(F.collect_set(F.struct(F.concat("kind", F.lit(" "), "entity"), "attempt"))).alias("_attempts")), "retries")
-    joined = docs.join(by_doc.withColumnRenamed("id", "_id"), F.col(id_col).eqNullSafe(F.col("_id")), "left")
+        .agg(F.map_from_entries(F.collect_set(F.struct(F.concat("kind", F.lit(" "), "entity"), "attempt"))).alias(attempts)), "retries")
+    joined = docs.join(by_doc.withColumnRenamed("id", of), F.col(id_col).eqNullSafe(F.col(of)), "left")
     matches, pieces = every, F.split(F.col(text_col), ENTITY, -1)
 
     def new_part(part: Column) -> Column:
-        attempt = F.try_element_at(F.col("_attempts"), F.concat(part["kind"], F.lit(" "), part["part"]))
+        attempt = F.try_element_at(F.col(attempts), F.concat(part["kind"], F.lit(" "), part["part"]))
         return surrogate(part["part"], part["kind"], F.coalesce(attempt, F.lit(0)), key)
 
     def woven(kept: Column, names: Column) -> Column:
@@ -211,4 +212,4 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     changed = woven(pieces, F.transform(matches, new))
     hit = F.col(text_col).rlike(ENTITY)
     return (joined.withColumn(count_col, F.when(hit, F.size(matches)).otherwise(0))
-            .withColumn(text_col, F.when(hit, changed).otherwise(F.col(text_col))).drop("_id", "_attempts"))
+            .withColumn(text_col, F.when(hit, changed).otherwise(F.col(text_col))).drop(of, attempts))

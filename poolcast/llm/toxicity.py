@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from poolcast.llm.common import WordHasher, text_bytes
-from poolcast.llm.grams import training_sample
+from poolcast.llm.grams import labelled_texts
 
 TRAINING_ROWS = 4000  # labelled documents that the network is trained on
 WIDTHS, FILTERS = (1, 2, 3), 8
@@ -120,16 +120,15 @@ class ToxicityModel:
                 self.thresholds[lang] = float(np.mean(cuts[f1 == f1.max()]))
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          lang_col: str = "lang", rows: int = TRAINING_ROWS) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          lang_col: str = "lang", rows: int = TRAINING_ROWS) -> ToxicityModel | None:
     """Train on about `rows` labelled documents, evenly from both labels, and calibrate on a quarter of them.
 
-    Scores follow the share of toxic texts among all labelled rows. Rows with
-    a null label are not used; a null text counts as an empty one. Without any
-    labelled row there is nothing to learn: an error.
+    Scores follow the share of toxic texts among all labels. Labels that are
+    null or belong to no document are not used; a null text counts as an empty
+    one. Without any label left there is nothing to learn, and no model.
     """
-    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
-                            F.col(label_col).cast("int").alias("label")).where("label is not null")
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
 
     @F.arrow_udf(T.BinaryType())
     def numbers(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -137,11 +136,11 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         for batch in texts:
             yield pa.array([words(t.as_py(), hasher).tobytes() for t in batch], pa.binary())
 
-    share = known.agg(F.avg("label")).first()[0]
-    sample = training_sample(known, "label", "id", rows, even=True)
+    share = labels.agg(F.avg(F.col(label_col).cast("int"))).first()[0]
+    sample = labelled_texts(known, labels, id_col, label_col, rows)
     found = sorted(sample.select("id", "label", "lang", numbers("text").alias("w")).collect(), key=lambda r: (r.id, r.w))
     if not found:
-        raise ValueError("no labelled document to learn from")
+        return None
     texts, labels = [np.frombuffer(r.w, dtype=np.int32).reshape(-1, 2) for r in found], np.array([r.label for r in found], dtype=float)
     kept = np.arange(len(found)) % 4 == 3
     if kept.any():
@@ -152,8 +151,10 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return ToxicityModel(texts, labels, share)
 
 
-def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str | Column) -> Column:
-    """The chance, from 0 to 1, that a text is toxic. A null text counts as an empty one."""
+def toxicity_score(spark: SparkSession, model: ToxicityModel | None, text: str | Column) -> Column:
+    """The chance, from 0 to 1, that a text is toxic; 0 without a model. A null text counts as an empty one."""
+    if model is None:
+        return F.lit(0.0)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(T.DoubleType())
@@ -165,11 +166,12 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str | Column
     return score(text)
 
 
-def flagged(model: ToxicityModel, score: str | Column, lang: str | Column) -> Column:
+def flagged(model: ToxicityModel | None, score: str | Column, lang: str | Column) -> Column:
     """Whether a score reaches the threshold of the text's language, or else that of all languages."""
     lang, score = (F.col(x) if isinstance(x, str) else x for x in (lang, score))
-    limit = F.lit(model.thresholds.get(None, 0.5))
-    for name, threshold in model.thresholds.items():
+    thresholds = model.thresholds if model else {}
+    limit = F.lit(thresholds.get(None, 0.5))
+    for name, threshold in thresholds.items():
         if name is not None:
             limit = F.when(lang == name, threshold).otherwise(limit)
     return score >= limit

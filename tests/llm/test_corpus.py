@@ -216,7 +216,7 @@ def labelled(spark):
 @pytest.mark.parametrize("label, module, score", [("toxic", toxicity, toxicity.toxicity_score),
                                                   ("quality", quality, quality.quality_score)])
 def test_classifiers_on_held_out_rows(spark, labelled, label, module, score):
-    model = module.train(labelled.where("doc_id % 4 > 0"), label_col=label)
+    model = module.train(labelled, labelled.where("doc_id % 4 > 0").select("doc_id", label), label_col=label)
     right = labelled.where("doc_id % 4 = 0").select(((score(spark, model, "text") >= 0.3).cast("int") == F.col(label)).cast("int").alias("r"))
     assert right.agg(F.avg("r")).first()[0] > 0.95
     odd = spark.createDataFrame(ODD, DOCS).select(score(spark, model, "text").alias("s")).collect()
@@ -231,3 +231,50 @@ def test_language_codes(spark, labelled):
     assert {r.l.lang_pred for r in odd.collect()} == {"und"}
     codes = langid.codewords(30)
     assert min((codes[i] != codes[j]).sum() for i in range(30) for j in range(i)) >= 10
+
+
+def test_classifiers_without_anything_to_learn(spark, tmp_path):
+    from poolcast.llm import queries
+
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int, quality int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for job in (queries.document_toxicity, queries.document_quality, queries.document_languages):
+        assert job(spark, str(tmp_path)).count() == 0
+    rows = spark.createDataFrame(ODD, DOCS)
+    none = docs.select("doc_id", "toxic")
+    assert toxicity.train(rows, none) is None
+    assert {r.l.lang_pred for r in rows.select(langid.identify(spark, None, "text").alias("l")).collect()} == {"und"}
+
+
+def test_quality_votes_match_exact_cosines():
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    rows, labels = rng.random((80, 90)).astype(np.float32), rng.integers(0, 2, 80)
+    model = quality.QualityModel(rows, labels)
+    for row, score in zip(rows[:20] + 0.1, model.scores(rows[:20] + np.float32(0.1))):
+        own = model.project(row[None].astype(np.float32))[0].astype(float)
+        cosines = sorted(((float(np.dot(own, v)), int(y)) for v, y in zip(model.vectors, labels)), reverse=True)[:quality.NEIGHBOURS]
+        votes = [(max(c, 1e-6) ** 4, y) for c, y in cosines]
+        assert abs(sum(w for w, y in votes if y) / sum(w for w, _ in votes) - score) < 1e-3
+
+
+def test_columns_named_like_helpers_stay(spark):
+    import corpus_pipeline
+
+    rows = spark.createDataFrame([(1, "Mr. John Smith wrote", 5, 6, 7), (None, "one two three", 8, 9, 10)],
+                                 "doc_id long, text string, _id int, _key int, _attempts int")
+    got = surrogates.replace_personal_data(rows, "key").drop("text", "n_replaced").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 5, 6, 7), (None, 8, 9, 10)]
+    assert corpus_pipeline.without_near_duplicates(spark, rows, "").columns == rows.columns
+
+
+def test_a_benchmark_item_without_an_id_goes(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up item.
+    item = "the small grey cat sat on the old red mat while the rain fell on the quiet town below the hill"
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item, "en"), (None, "something else entirely", "en"), (3, item, "en")], DOCS)
+    assert [r.text for r in corpus_pipeline.without_benchmark_items(spark, docs, str(tmp_path)).collect()] == ["something else entirely"]
