@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolcast.llm import decontam, langid, neardup, queries, surrogates
-from poolcast.llm.common import materialize, read_table
+from poolcast.llm.common import materialize, read_table, unused
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -21,8 +21,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """
     if docs.where("lang is not null and text rlike '\\\\p{L}'").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_l", langid.identify(spark, langid.train(docs), "text"))
-    return found.where((F.col("_l.lang_pred") != langid.UNKNOWN) & ~F.col("_l.ambiguous")).drop("_l")
+    found = unused(docs, "_language")
+    named = docs.withColumn(found, langid.identify(spark, langid.train(docs), "text"))
+    return named.where((F.col(found)["lang_pred"] != langid.UNKNOWN) & ~F.col(found)["ambiguous"]).drop(found)
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number for every row, and the name of its column: the id, or a high number made from the text."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    key = unused(docs, "_key")
+    return docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), made)), key
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,21 +39,21 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     Rows that share an id but not the text stay or go together. A row without an id takes part under a number made
     from its text; those numbers are high, so that of a group rather a row with an id is kept.
     """
-    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), made))
-    dropped = neardup.near_duplicates(keyed, "_key").where("not kept").select("_key").distinct()
-    left = keyed.join(materialize(dropped, "near-duplicates"), "_key", "left_anti")
-    repeated = materialize(left.groupBy("_key").agg(F.count("*").alias("n")).where("n > 1").select("_key"), "repeated-ids")
+    keyed, key = _keyed(docs)
+    dropped = neardup.near_duplicates(keyed, key).where("not kept").select(key).distinct()
+    left = keyed.join(materialize(dropped, "near-duplicates"), key, "left_anti")
+    repeated = materialize(left.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key), "repeated-ids")
     if not repeated.isEmpty():
-        once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "text"])
-        left = left.join(repeated, "_key", "left_anti").unionByName(once)
+        once = left.join(repeated, key, "left_semi").dropDuplicates([key, "text"])
+        left = left.join(repeated, key, "left_anti").unionByName(once)
     return left.select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontam.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(materialize(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, with or without an id."""
+    keyed, key = _keyed(docs)
+    leaks = decontam.find_leaks(keyed, read_table(spark, folder, "benchmark"), key).select(key).distinct()
+    return keyed.join(materialize(leaks, "leaks"), key, "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
