@@ -100,14 +100,19 @@ def explorer_rows(scored: DataFrame, group_size: int = S.GROUP_PHASE_SIZE) -> Da
     return pos.select(*_explorer_columns(pos), fase.alias("fase"))
 
 
-def participant_explorer(scored: DataFrame, participant_id: int, phase: str = S.PHASE_GROUP,
-                         group_size: int = S.GROUP_PHASE_SIZE) -> DataFrame:
-    """One participant's picks in one phase, ordered by kick-off."""
-    mine = scored.where(F.col("participant_id") == participant_id).withColumn("_pos", _phase_position())
+def phase_rows(mine: DataFrame, phase: str, group_size: int = S.GROUP_PHASE_SIZE) -> DataFrame:
+    """One participant's scored picks in one phase, ordered by kick-off."""
+    mine = mine.withColumn("_pos", _phase_position())
     keep = F.col("_pos") <= group_size if phase == S.PHASE_GROUP else F.col("_pos") > group_size
     return mine.where(keep).orderBy("_pos").select(*_explorer_columns(mine))
 
 
+def participant_explorer(scored: DataFrame, participant_id: int, phase: str = S.PHASE_GROUP,
+                         group_size: int = S.GROUP_PHASE_SIZE) -> DataFrame:
+    """The picks of the participant with an id in one phase."""
+    return phase_rows(scored.where(F.col("participant_id") == participant_id), phase, group_size)
+
+
 # ---- matrices ---------------------------------------------------------------
 
 def match_order(scored: DataFrame) -> DataFrame:

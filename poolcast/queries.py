@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from poolcast import settings as S
 from poolcast.operators.checks import refuse_if_any
-from poolcast.plans import elimination, forms, pipeline, reports, results, schedule
+from poolcast.plans import dashboard, elimination, forms, pipeline, reports, results, schedule
 from poolcast.plans.pool import Pool
 from poolcast.session import as_of, ensure_utc, fresh_folder
 from poolcast.sources.raw import RawInputs
@@ -316,6 +316,15 @@ def leaderboard(spark: SparkSession, path: str) -> DataFrame:
     return store.read("leaderboard")
 
 
+def dashboard_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Score the pool into a fresh store, publish every dashboard view from it, and count what each shows."""
+    pool = _pool(spark, path)
+    store = _loaded_store(spark, pool, "dashboard-reports")
+    pipeline.refresh_results(store, pool.raw.result_payloads, pool.as_of)
+    pipeline.score_pool(store)
+    return dashboard.publish_views(store)
+
+
 def scheduled_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Score the pool before the refresh, then run the scheduled refresh and report changed totals."""
     pool = _pool(spark, path)

@@ -85,6 +85,15 @@ SCORED = _struct(
 LEADERBOARD = _struct(("name", S), ("total_points", L))
 REFRESH_LOG = _struct(("as_of", TS), ("due", L), ("settled", L), ("documents", L), ("skipped", L))
 
+# ---- published views ------------------------------------------------------
+
+STANDINGS = _struct(("posicion", I), ("nombre", S), ("aciertos", L), ("numero", I))
+STANDINGS_SUMMARY = _struct(("participantes", L), ("lider", S))
+EXPLORER_ROWS = _struct(("fecha", S), ("nombre", S), ("id", S), ("partido", S), ("prediccion", S), ("resultado", S),
+                        ("puntos", I), ("fase", S))
+PICK_MATRIX = _struct(("participante", S), ("id", S), ("orden", I), ("prediccion", S), ("puntos", I),
+                      ("acierto", T.BooleanType()))
+
 STORED = {
     "teams": TEAMS,
     "matches": MATCHES,
@@ -93,6 +102,14 @@ STORED = {
     "scored": SCORED,
     "leaderboard": LEADERBOARD,
     "refresh_log": REFRESH_LOG,
+    "standings": STANDINGS,
+    "standings_summary": STANDINGS_SUMMARY,
+    "explorer_rows": EXPLORER_ROWS,
+    "pick_matrix_group": PICK_MATRIX,
+    "pick_matrix_knockout": PICK_MATRIX,
 }
 
 BASE_TABLES = ("teams", "matches", "participants", "predictions")
+
+# Columns that readers look up by value. Their files carry bloom filters, so a lookup skips most row groups.
+LOOKED_UP = {"scored": ("name",)}

@@ -13,7 +13,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,9 +94,13 @@ class TableStore:
         if order:
             out = out.orderBy(*order)
         path = os.path.join(self.root, name, f"v{self.version() + 1:06d}-{uuid.uuid4().hex[:8]}")
-        out.write.mode("errorifexists").parquet(path)
+        self._writer(name, out).parquet(path)
         return path
 
+    def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
+        filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in schemas.LOOKED_UP.get(name, ())}
+        return df.write.mode("errorifexists").options(**filters)
+
     def stage_parts(self, name: str, df: DataFrame, part: Column, order: list[Column | str]) -> list[str]:
         """Like `stage`, but with one folder for each value of `part`, named for that value; return all paths.
 
@@ -105,8 +109,8 @@ class TableStore:
         schema = self.schemas[name]
         out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], F.concat(F.lit("_"), F.hex(part)).alias(_PART))
         path = os.path.join(self.root, name, f"v{self.version() + 1:06d}-{uuid.uuid4().hex[:8]}")
-        (out.repartitionByRange(*order).sortWithinPartitions(_PART, *order)
-         .write.mode("errorifexists").partitionBy(_PART).parquet(path))
+        ordered = out.repartitionByRange(*order).sortWithinPartitions(_PART, *order)
+        self._writer(name, ordered).partitionBy(_PART).parquet(path)
         written = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(_PART, T.StringType())])).parquet(path)
         return [f"{path}/{_PART}={r[_PART]}" for r in written.select(_PART).distinct().orderBy(_PART).collect()]
 

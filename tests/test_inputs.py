@@ -11,7 +11,6 @@ from poolcast.plans import dashboard, forms, pipeline
 from poolcast.session import fresh_folder
 from poolcast.sources.raw import RawInputs
 from poolcast.sources.store import TableStore
-from poolcast.streaming.results_stream import apply_batch
 
 AS_OF = "2030-07-13T00:00:00Z"
 
@@ -60,9 +59,9 @@ def test_a_valid_load_breaks_no_table_rule(spark, sf_small):
 
 def test_replayed_documents_write_nothing_and_reports_read_the_store(spark, sf_small, loaded):
     raw, store = loaded
-    apply_batch(store, raw.result_payloads, AS_OF, rescore=True)
+    pipeline.settle(store, raw.result_payloads, AS_OF, rescore=True)
     version = store.version()
-    apply_batch(store, raw.result_payloads, AS_OF, rescore=True)
+    pipeline.settle(store, raw.result_payloads, AS_OF, rescore=True)
     assert store.version() == version
 
     board = B.leaderboard(sf_small, B.AS_OF)
@@ -87,3 +86,21 @@ def test_refresh_counts_unusable_documents(spark, sf_small, loaded):
     done = pipeline.refresh_results(store, raw.result_payloads, AS_OF)
     docs = B.parse_payloads(sf_small).values()
     assert done.quarantined == sum(not d["usable"] and d["fetched_at"] <= B.AS_OF for d in docs) > 0
+
+
+def test_views_show_the_stored_scores(spark, sf_small, loaded):
+    _, store = loaded
+    pipeline.settle(store, loaded[0].result_payloads, AS_OF, rescore=True)
+    counts = {r.view_name: (r.rows, r.points) for r in dashboard.publish_views(store).collect()}
+    scored, board = B.scored(sf_small, B.AS_OF), B.leaderboard(sf_small, B.AS_OF)
+    order = sorted({(s["date"], s["forms_match_id"]) for s in scored})
+    place = {m: i for i, (_, m) in enumerate(order)}
+    group = sum(s["points"] for s in scored if place[s["forms_match_id"]] <= place["J6"])
+    knockout = sum(s["points"] for s in scored if place[s["forms_match_id"]] >= place["DF1"])
+    assert counts == {"standings": (len(board), sum(board.values())), "explorer_rows": (len(scored), sum(board.values())),
+                      "pick_matrix_group": (len(board) * (place["J6"] + 1), group),
+                      "pick_matrix_knockout": (len(board) * (len(order) - place["DF1"]), knockout)}
+    assert [tuple(r) for r in store.read("standings").orderBy("numero").collect()] == B.standings(board)
+    assert store.read("standings_summary").first().lider == B.standings(board)[0][1]
+    plan = dashboard.explorer(store, "Ana")._jdf.queryExecution().toString()
+    assert "EqualTo(name,Ana)" in plan
