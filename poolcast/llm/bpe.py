@@ -13,9 +13,7 @@ store of pieces already encoded, whatever the size of the input.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import duckdb
 import numpy as np
@@ -28,10 +26,9 @@ from pyspark.sql import types as T
 #: Split pattern of the byte-level vocabularies this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MOST_KNOWN = 400_000  # words whose tokens, or token runs whose bytes, a task remembers
+_MOST_KNOWN = 1_000_000  # pieces whose tokens a task remembers
 _QUERY_BYTES = 250_000  # bytes of pieces in one query
 _LONG_PIECE = 64
-_WIDE_SPACE = re.compile(r"\s | \s|^ | $")
 
 # One step contracts one pair of each piece: the leftmost of the lowest rank. A piece without a pair is done and leaves.
 _ENCODE = """
@@ -122,12 +119,8 @@ class Codec:
     def _database(self) -> duckdb.DuckDBPyConnection:
         if self._db is None:
             self._pieces = regex.compile(self.pattern)
-            self._encoded: dict[str, bytes] = {}
             self._contracted: dict[str, bytes] = {}
-            self._decoded: dict[bytes, bytes] = {}
             self._byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
-            self._opens = np.zeros(max(self.ranks.values(), default=0) + 1, dtype=bool)
-            self._opens[[i for token, i in self.ranks.items() if token[:1] == b" "]] = True
             vocabulary = pa.table({"id": pa.array(self.ranks.values(), pa.int32()),
                                    "hex": [token.hex() for token in self.ranks]})
             db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB", "temp_directory": ""})
@@ -178,59 +171,23 @@ class Codec:
                 out.update(zip((p for p, _ in waiting), self._contract([d for _, d in waiting], sql)))
         return out
 
-    def _words(self, text: str) -> list[str]:
-        """Cut a text before single spaces between other characters, where no match of the pattern can cross."""
-        parts = text.split(" ")
-        words = parts[:1] + [" " + part for part in parts[1:]]
-        if _WIDE_SPACE.search(text):
-            joined = words[:1]
-            for word in words[1:]:
-                if joined[-1][-1:].isspace() or not joined[-1] or word[1:2].isspace() or len(word) == 1:
-                    joined[-1] += word
-                else:
-                    joined.append(word)
-            words = joined
-        return words
-
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text, without special tokens; a missing text is empty."""
         self._database()
-        words = [self._words(text or "") for text in texts]
-        new = set().union(*words).difference(self._encoded)
-        if len(self._encoded) + len(new) > _MOST_KNOWN:
-            self._encoded.clear()
-            new = set().union(*words)
-        pieces = {word: self._pieces.findall(word) for word in new}
-        tokens = self._encode_pieces(set(chain.from_iterable(pieces.values())))
-        self._encoded.update((word, b"".join(map(tokens.__getitem__, found))) for word, found in pieces.items())
-        return [np.frombuffer(b"".join(map(self._encoded.__getitem__, w)), dtype=np.int32) for w in words]
+        found = [self._pieces.findall(text or "") for text in texts]
+        tokens = self._encode_pieces(set().union(*found))
+        return [np.frombuffer(b"".join(map(tokens.__getitem__, pieces)), dtype=np.int32) for pieces in found]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each list of token ids stands for.
-
-        Runs of tokens that start with a space token repeat often; each distinct run is decoded once.
-        """
-        self._database()
-        runs = []
-        for tokens in ids:
-            cuts = [0, *(4 * np.flatnonzero(self._opens[tokens[1:]]) + 4).tolist(), 4 * len(tokens)]
-            data = np.ascontiguousarray(tokens, dtype=np.int32).tobytes()
-            runs.append([data[a:b] for a, b in zip(cuts, cuts[1:])])
-        new = set().union(*runs).difference(self._decoded)
-        if len(self._decoded) + len(new) > _MOST_KNOWN:
-            self._decoded.clear()
-            new = set().union(*runs)
-        waiting = list(new)
-        for start in range(0, len(waiting), 50_000):
-            part = waiting[start:start + 50_000]
-            lengths = np.array([len(run) // 4 for run in part])
-            flat = np.frombuffer(b"".join(part), dtype=np.int32)
-            found = self._query(_DECODE, ids_of_texts=pa.table({
-                "text": np.repeat(np.arange(len(part)), lengths), "pos": np.arange(len(flat)), "id": flat}))
-            self._decoded.update((part[text], bytes.fromhex(data))
-                                 for text, data in zip(found["text"].to_pylist(), found["hex"].to_pylist()))
-        self._decoded[b""] = b""
-        return [b"".join(map(self._decoded.__getitem__, r)) for r in runs]
+        """The bytes that each list of token ids stands for."""
+        lengths = [len(tokens) for tokens in ids]
+        found = self._query(_DECODE, ids_of_texts=pa.table({
+            "text": np.repeat(np.arange(len(ids)), lengths), "pos": np.arange(sum(lengths)),
+            "id": np.concatenate([np.empty(0, dtype=np.int32), *ids])}))
+        out = [b""] * len(ids)
+        for text, data in zip(found["text"].to_pylist(), found["hex"].to_pylist()):
+            out[text] = bytes.fromhex(data)
+        return out
 
 
 ROUND_TRIP = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("decoded", T.BinaryType())
