@@ -323,6 +323,36 @@ def validated_predictions(participants: DataFrame, rows: DataFrame, team_sheet:
     return _translate(picks, team_sheet)
 
 
+def answer_fates(form_rows: DataFrame, unregistered: DataFrame, rows: DataFrame, questions: list[Question],
+                 outcomes: DataFrame, teams: DataFrame, opts: FormOptions = DEFAULT) -> DataFrame:
+    """What became of every answer on the sheet: the number of answers per tab and fate.
+
+    `rows` are the prepared answer rows. An answer gets the first fate that
+    applies: its question is no stored match, its row belongs to no
+    participant, the pick is pending, blank, no team at all or a team that does
+    not play, the match is open, or the pick is right or wrong.
+    """
+    columns = sized(unregistered.groupBy("tab").agg(F.collect_set("col_pos").alias("columns")))
+    given = F.size(F.filter("columns", lambda c: F.get("picks", c).isNotNull()))
+    # Only the counts are shuffled, not the long comments that most of these answers are.
+    unasked = (form_rows.join(columns, "tab").select("tab", "row_pos", given.alias("given")).dropDuplicates(["tab", "row_pos"])
+               .groupBy("tab").agg(F.sum("given").alias("answers")).where("answers > 0")
+               .select("tab", F.lit("unregistered").alias("fate"), "answers"))
+
+    names = participants_from_rows(rows, opts).select(F.col("name").alias("key"), F.lit(True).alias("known")).hint("merge")
+    cells = _explode_answers(rows.join(names, "key", "left"), questions, ["tab", "known"]).where("pick is not null")
+    matches = sized(outcomes.select(F.col("forms_match_id").alias("label"), "spa_home_team", "spa_away_team", "spa_outcome"))
+    spelled = sized(teams.select(F.col("spa_team").alias("pick"), F.lit(True).alias("team")).distinct())
+    pick = F.col("pick")
+    plays = pick.eqNullSafe(F.col("spa_home_team")) | pick.eqNullSafe(F.col("spa_away_team"))
+    fate = (F.when(F.col("known").isNull(), "lost_name").when(pick == S.PENDING, "pending").when(pick == "", "blank")
+            .when(F.col("team").isNull() & (pick != S.DRAW_ES), "unknown").when(F.col("team") & ~plays, "off_fixture")
+            .when(F.col("spa_outcome").isNull(), "open").when(pick == F.col("spa_outcome"), "right").otherwise("wrong"))
+    asked = (cells.join(matches, "label", "left").join(spelled, "pick", "left")
+             .groupBy("tab", fate.alias("fate")).agg(F.count("*").alias("answers")))
+    return unasked.unionByName(asked)
+
+
 @dataclass
 class PredictionLoad:
     """The candidate participants and predictions of one reload, before any refusal."""

@@ -102,13 +102,13 @@ def refresh_results(matches: DataFrame, parsed: DataFrame, as_of: str) -> DataFr
     return apply_results(matches, resolve_results(matches, parsed, as_of))
 
 
-_DAY = 86_400_000_000  # microseconds
+DAY = 86_400_000_000  # microseconds
 
 
-def _run_from(instant: Column, first: str) -> Column:
+def run_from(instant: Column, first: str) -> Column:
     """Number of the first daily run at or after an instant; runs count from 0."""
     waited = F.unix_micros(instant) - F.unix_micros(as_of_literal(first))
-    return F.greatest(F.ceil(waited / F.lit(_DAY)), F.lit(0)).cast("int")
+    return F.greatest(F.ceil(waited / F.lit(DAY)), F.lit(0)).cast("int")
 
 
 def resolved_by_run(matches: DataFrame, parsed: DataFrame, first: str, runs: int) -> DataFrame:
@@ -119,10 +119,10 @@ def resolved_by_run(matches: DataFrame, parsed: DataFrame, first: str, runs: int
     with the lowest seq decides. `run` and `result` are null if no run does.
     """
     waiting = (matches.where(F.col("result").isNull() & F.col("date").isNotNull())
-               .select("forms_match_id", "api_match_id", _run_from(F.col("date"), first).alias("due_from"))
+               .select("forms_match_id", "api_match_id", run_from(F.col("date"), first).alias("due_from"))
                .where(F.col("due_from") < runs))
     yielding = (document_results(parsed).where(F.col("doc_result").isNotNull())
-                .select("api_match_id", "seq", "doc_result", _run_from(F.col("fetched_at"), first).alias("landed"))
+                .select("api_match_id", "seq", "doc_result", run_from(F.col("fetched_at"), first).alias("landed"))
                 .where(F.col("landed") < runs))
     earliest = yielding.groupBy("api_match_id").agg(F.min("landed").alias("first_landed"))
     settling = (waiting.join(earliest, "api_match_id", "left")
@@ -138,9 +138,9 @@ def refresh_log(resolved: DataFrame, parsed: DataFrame, first: str, runs: int) -
     spark = parsed.sparkSession
     spans = resolved.select("run", F.explode(F.sequence("due_from", F.coalesce("run", F.lit(runs - 1)))).alias("n"))
     done = spans.groupBy("n").agg(F.count("*").alias("due"), F.count_if(F.col("run") == F.col("n")).alias("settled"))
-    landed = (parsed.groupBy(_run_from(F.col("fetched_at"), first).alias("n"))
+    landed = (parsed.groupBy(run_from(F.col("fetched_at"), first).alias("n"))
               .agg(F.count("*").alias("documents"), F.count_if(~F.col("usable")).alias("skipped")))
-    as_of = F.timestamp_micros(F.unix_micros(as_of_literal(first)) + F.col("n") * F.lit(_DAY))
+    as_of = F.timestamp_micros(F.unix_micros(as_of_literal(first)) + F.col("n") * F.lit(DAY))
     days = spark.range(runs).select(F.col("id").cast("int").alias("n"))
     return (days.join(done, "n", "left").join(landed, "n", "left")
             .select(as_of.alias("as_of"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("due", "settled", "documents", "skipped")]))

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from poolcast import settings as S
 from poolcast.operators.checks import refuse_if_any
-from poolcast.plans import dashboard, elimination, forms, pipeline, reports, results, schedule
+from poolcast.plans import aliases, dashboard, elimination, forms, history, pipeline, reports, results, schedule
 from poolcast.plans.pool import Pool
 from poolcast.session import as_of, ensure_utc, fresh_folder
 from poolcast.sources.raw import RawInputs
 from poolcast.sources.store import TableStore
-from poolcast.streaming import results_stream
+from poolcast.streaming import arrivals, results_stream
 
 # The instant at which the landed tournament is settled and reported.
 REPORT_AS_OF = "2030-07-13T00:00:00Z"
@@ -238,6 +238,20 @@ def recover_knockout_rows(spark: SparkSession, path: str) -> DataFrame:
     return forms.recover_knockout_rows(raw.form_rows, raw.name_aliases, questions, pool.outcomes)
 
 
+def suggest_aliases(spark: SparkSession, path: str) -> DataFrame:
+    raw = _raw(spark, path)
+    return aliases.suggest_aliases(raw.form_rows, raw.name_aliases)
+
+
+def answer_fates(spark: SparkSession, path: str) -> DataFrame:
+    pool = _pool(spark, path)
+    raw = pool.raw
+    questions, rows = forms.prepared_rows(raw.form_rows, raw.form_headers, raw.name_aliases, pool.matches)
+    refuse_if_any(forms.form_violations(rows, questions), "predictions load refused")
+    unregistered = forms.unregistered_columns(raw.form_headers, pool.matches)
+    return forms.answer_fates(raw.form_rows, unregistered, rows, questions, pool.outcomes, pool.teams)
+
+
 def validate_forms(spark: SparkSession, path: str) -> DataFrame:
     pool = _pool(spark, path)
     raw = pool.raw
@@ -348,6 +362,18 @@ def deadline_standings(spark: SparkSession, path: str) -> DataFrame:
     return reports.deadline_standings(picks, pool.outcomes)
 
 
+def published_standings(spark: SparkSession, path: str) -> DataFrame:
+    """The standings as each daily run of the tournament published them, written to a fresh store."""
+    return history.publish_standings(_store(spark, "published-standings"), _raw(spark, path), FIRST_REFRESH, DAILY_REFRESHES)
+
+
+def lead_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the landed fetches and documents into a fresh store and log who led after each settled match."""
+    pool = _pool(spark, path)
+    feed, documents = (os.path.join(path, f"{{{name}.parquet}}") for name in ("feed_docs", "result_payloads"))
+    return arrivals.follow_lead(_store(spark, "lead-timeline"), pool.raw, feed, documents, pool.as_of)
+
+
 def standings_summary(spark: SparkSession, path: str) -> DataFrame:
     return reports.standings_summary(_pool(spark, path).leaderboard)
 

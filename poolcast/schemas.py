@@ -84,6 +84,11 @@ SCORED = _struct(
 )
 LEADERBOARD = _struct(("name", S), ("total_points", L))
 REFRESH_LOG = _struct(("as_of", TS), ("due", L), ("settled", L), ("documents", L), ("skipped", L))
+PUBLISHED_STANDINGS = _struct(("as_of", TS), ("name", S), ("points", L), ("posicion", I))
+ARRIVED_MATCHES = T.StructType([*MATCHES.fields, T.StructField("fetched_at", TS)])
+ARRIVED_DOCUMENTS = _struct(("seq", L), ("api_match_id", I), ("fetched_at", TS), ("usable", T.BooleanType()), ("status", S),
+                            ("duration", S), ("winner", S), ("ft_home", I), ("ft_away", I))
+LEAD_TIMELINE = _struct(("forms_match_id", S), ("settled_at", TS), ("correct", L), ("top_points", L), ("leaders", L), ("leader", S))
 
 # ---- published views ------------------------------------------------------
 
@@ -102,6 +107,10 @@ STORED = {
     "scored": SCORED,
     "leaderboard": LEADERBOARD,
     "refresh_log": REFRESH_LOG,
+    "published_standings": PUBLISHED_STANDINGS,
+    "arrived_matches": ARRIVED_MATCHES,
+    "arrived_documents": ARRIVED_DOCUMENTS,
+    "lead_timeline": LEAD_TIMELINE,
     "standings": STANDINGS,
     "standings_summary": STANDINGS_SUMMARY,
     "explorer_rows": EXPLORER_ROWS,
