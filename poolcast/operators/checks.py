@@ -7,6 +7,7 @@ refuses to publish when any exist. All rules return the same shape:
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,42 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+@dataclass(frozen=True)
+class Rules:
+    """The declared rules of one table. `references` gives the parent's key values, as a one-column frame, per column."""
+
+    key: list[str]
+    required: list[str]
+    limits: dict[str, int]
+    references: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def violations(df: DataFrame, table: str, rules: Rules) -> DataFrame:
+    """Every violation of the rules, one row each."""
+    frames = [not_null(df, table, rules.key, rules.required), max_length(df, table, rules.key, rules.limits),
+              unique(df, table, rules.key)]
+    frames += [foreign_key(df, table, rules.key, c, parent, parent.columns[0]) for c, parent in rules.references.items()]
+    return union_all(frames)
+
+
+def faulty_keys(df: DataFrame, rules: Rules) -> DataFrame:
+    """The keys that break any rule, from one scan and one aggregation.
+
+    Cheaper than `violations`, which reads the table once per rule; it tells
+    whether there is anything to list.
+    """
+    tests = [F.col(c).isNull() for c in rules.required]
+    tests += [F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)) for c, n in rules.limits.items()]
+    for i, (column, parent) in enumerate(rules.references.items()):
+        known = parent.select(F.col(parent.columns[0]).alias(column), F.lit(True).alias(f"_known{i}")).distinct()
+        df = df.join(known, column, "left")
+        tests.append(F.col(column).isNotNull() & F.col(f"_known{i}").isNull())
+    fault = reduce(lambda a, b: a | b, tests, F.lit(False))
+    whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in rules.key])
+    found = df.groupBy(*rules.key).agg(F.count("*").alias("_rows"), F.bool_or(fault).alias("_fault"))
+    return found.where(F.col("_fault") | (whole & (F.col("_rows") > 1))).select(*rules.key)
+
+
 class ValidationError(ValueError):
     """A load was refused because its candidate tables break declared rules."""
 
@@ -79,3 +116,9 @@ def refuse_if_any(violations: DataFrame, what: str, show: int = 10) -> None:
     examples = [tuple(r) for r in violations.limit(show).collect()]
     if examples:
         raise ValidationError(what, examples, violations.count() if len(examples) == show else len(examples))
+
+
+def refuse_broken(tables: dict[str, tuple[DataFrame, Rules]], what: str) -> None:
+    """Raise ValidationError when a table breaks its rules; the violations are listed only then."""
+    if any(not faulty_keys(df, rules).isEmpty() for df, rules in tables.values()):
+        refuse_if_any(union_all([violations(df, name, rules) for name, (df, rules) in tables.items()]), what)

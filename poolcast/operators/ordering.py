@@ -6,7 +6,7 @@ order keys instead (Spark samples the keys, so slices stay balanced even when
 values cluster), sorted within each slice and checkpointed to the shared
 checkpoint folder. Only one number per slice (its row count or maximum)
 reaches the driver; those are combined into per-slice offsets that are applied
-back as a literal map, with no further shuffle.
+back from a constant array, with no further shuffle or search.
 """
 
 from __future__ import annotations
@@ -30,13 +30,10 @@ def _slices(df: DataFrame, order: list[Column | str], slices: int | None) -> Dat
     return ranged.checkpoint(eager=True)
 
 
-def _literal_map(values: dict[int, int], value_type: str) -> Column:
-    if not values:
-        return F.create_map().cast(f"map<bigint,{value_type}>")
-    pairs = []
-    for k, v in sorted(values.items()):
-        pairs += [F.lit(k).cast("bigint"), F.lit(v).cast(value_type)]
-    return F.create_map(*pairs)
+def _by_slice(values: dict[int, int]) -> Column:
+    """The value of the row's slice (null if it has none), read from one constant array by position."""
+    listed = ",".join(str(values.get(s, "")) for s in range(max(values, default=-1) + 1))
+    return F.get(F.split(F.lit(listed), ",").try_cast("array<bigint>"), F.col(_SLICE).cast("int"))
 
 
 def number_rows(df: DataFrame, order: list[Column | str], out: str, start: int = 1,
@@ -52,16 +49,18 @@ def number_rows(df: DataFrame, order: list[Column | str], out: str, start: int =
         offsets[s] = running
         running += counts[s]
     local = F.col(_ROWID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    number = (_literal_map(offsets, "bigint")[F.col(_SLICE)] + local).cast("int")
+    number = (_by_slice(offsets) + local).cast("int")
     return ranged.withColumn(out, number).drop(_ROWID, _SLICE)
 
 
 def max_before(df: DataFrame, order: list[Column | str], value: str, out: str,
                slices: int | None = None) -> DataFrame:
-    """Add `out`: the greatest `value` among rows strictly earlier in `order`."""
+    """Add `out`: the greatest `value`, an integer or an instant, among rows strictly earlier in `order`."""
     ranged = _slices(df, order, slices)
-    maxima = {r[_SLICE]: r["m"] for r in ranged.groupBy(_SLICE).agg(F.max(value).alias("m")).collect()}
-    value_type = dict(ranged.dtypes)[value]
+    instant = dict(ranged.dtypes)[value] == "timestamp"
+    # Instants travel as microseconds, which no local clock change can shift.
+    number = F.unix_micros(value) if instant else F.col(value)
+    maxima = {r[_SLICE]: r["m"] for r in ranged.groupBy(_SLICE).agg(F.max(number).alias("m")).collect()}
     earlier, best = {}, None
     for s in sorted(maxima):
         if best is not None:
@@ -71,13 +70,7 @@ def max_before(df: DataFrame, order: list[Column | str], value: str, out: str,
             best = m
     w = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = F.max(value).over(w)
-    if earlier:
-        pairs = []
-        for k, v in sorted(earlier.items()):
-            pairs += [F.lit(k).cast("bigint"), F.lit(v).cast(value_type)]
-        before_slice = F.create_map(*pairs)[F.col(_SLICE)]
-    else:
-        before_slice = F.lit(None).cast(value_type)
+    before_slice = F.timestamp_micros(_by_slice(earlier)) if instant else _by_slice(earlier)
     return ranged.withColumn(out, F.greatest(within, before_slice)).drop(_ROWID, _SLICE)
 
 

@@ -431,25 +431,22 @@ def form_violations(rows: DataFrame, questions: list[Question], opts: FormOption
         *[F.col(c.split()[0]).cast(c.split()[1]) for c in out.split(", ")])
 
 
+PARTICIPANT_RULES = checks.Rules(["participant_id"], ["participant_id", "name"], {"name": S.TEXT_LEN})
+
+
+def prediction_rules(participants: DataFrame, matches: DataFrame) -> checks.Rules:
+    return checks.Rules(
+        ["participant_id", "forms_match_id"], ["participant_id", "forms_match_id", "eng_pred", "spa_pred"],
+        {"forms_match_id": S.MATCH_ID_LEN, "eng_pred": S.TEXT_LEN, "spa_pred": S.TEXT_LEN},
+        {"participant_id": participants.select("participant_id"), "forms_match_id": matches.select("forms_match_id")})
+
+
 def participant_violations(participants: DataFrame) -> DataFrame:
-    key = ["participant_id"]
-    return checks.union_all([
-        checks.not_null(participants, "participants", key, ["participant_id", "name"]),
-        checks.max_length(participants, "participants", key, {"name": S.TEXT_LEN}),
-        checks.unique(participants, "participants", key),
-    ])
+    return checks.violations(participants, "participants", PARTICIPANT_RULES)
 
 
 def prediction_violations(predictions: DataFrame, participants: DataFrame, matches: DataFrame) -> DataFrame:
-    key = ["participant_id", "forms_match_id"]
-    return checks.union_all([
-        checks.not_null(predictions, "predictions", key, ["participant_id", "forms_match_id", "eng_pred", "spa_pred"]),
-        checks.max_length(predictions, "predictions", key, {
-            "forms_match_id": S.MATCH_ID_LEN, "eng_pred": S.TEXT_LEN, "spa_pred": S.TEXT_LEN}),
-        checks.unique(predictions, "predictions", key),
-        checks.foreign_key(predictions, "predictions", key, "participant_id", participants, "participant_id"),
-        checks.foreign_key(predictions, "predictions", key, "forms_match_id", matches, "forms_match_id"),
-    ])
+    return checks.violations(predictions, "predictions", prediction_rules(participants, matches))
 
 
 # ---- submission reports -----------------------------------------------------

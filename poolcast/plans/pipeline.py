@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolcast import schemas
-from poolcast.operators.checks import refuse_if_any, union_all
+from poolcast.operators.checks import refuse_broken, refuse_if_any, union_all
 from poolcast.plans import forms, results, schedule, scoring
 from poolcast.session import sized
 from poolcast.sources.raw import RawInputs
@@ -68,9 +68,8 @@ def load_predictions(store: TableStore, form_rows: DataFrame, form_headers: Data
               "predictions": store.stage("predictions", predictions)}
     participants = store.read_staged("participants", staged["participants"])
     predictions = store.read_staged("predictions", staged["predictions"])
-    refuse_if_any(union_all([forms.participant_violations(participants),
-                             forms.prediction_violations(predictions, participants, matches)]),
-                  "predictions load refused")
+    refuse_broken({"participants": (participants, forms.PARTICIPANT_RULES),
+                   "predictions": (predictions, forms.prediction_rules(participants, matches))}, "predictions load refused")
     store.commit(staged)
 
 

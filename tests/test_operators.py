@@ -113,3 +113,30 @@ def test_sheets_round_trip_through_csv(spark, sf_small):
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/csv"))
         back = read_sheet_csv(spark, f"{folder}/csv", name)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, raw.table(name).collect()))
+
+
+def test_faulty_keys_are_those_with_a_violation(spark):
+    from poolcast.operators import checks
+    rows = [(1, "a", 7), (2, "b", 7), (2, "b", 7), (3, None, 7), (4, "too long", 7), (5, "e", 8), (None, "f", 7), (6, "g", None),
+            (None, "h", 7)]
+    df = spark.createDataFrame(rows, "id int, name string, ref int")
+    parents = spark.createDataFrame([(7,), (7,)], "parent int")
+    for required in (["name"], ["id", "name"]):
+        rules = checks.Rules(["id"], required, {"name": 3}, {"ref": parents})
+        listed = {r.key_text for r in checks.violations(df, "t", rules).collect()}
+        found = {"" if r.id is None else str(r.id) for r in checks.faulty_keys(df, rules).collect()}
+        assert found == listed == {"2", "3", "4", "5"} | ({""} if "id" in required else set())
+    good = df.where("id = 1")
+    checks.refuse_broken({"t": (good, rules)}, "refused")
+    with pytest.raises(checks.ValidationError):
+        checks.refuse_broken({"good": (good, rules), "t": (df, rules)}, "refused")
+
+
+def test_numbers_over_many_slices(spark):
+    from poolcast.operators.ordering import max_before, number_rows
+    df = spark.range(300).selectExpr("(id * 7) % 300 AS k", "timestamp_micros(id * 3600000000) AS t")
+    assert all(r.n == r.k + 1 for r in number_rows(df, ["k"], "n", slices=200).collect())
+    got = {r.k: r.m for r in max_before(df, ["k"], "t", "m", slices=200).selectExpr("k", "unix_micros(m) AS m").collect()}
+    hours = {(i * 7) % 300: i for i in range(300)}
+    assert got == {k: max((hours[j] for j in range(k)), default=None) and 3_600_000_000 * max(hours[j] for j in range(k)) for k in hours} | {
+        0: None, 1: 0}
