@@ -166,15 +166,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * shared >= MIN_PERCENT * union).select("a", "b"))
 
 
-def _pairs_around_hubs(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+def _shared_hubs(crowded: DataFrame) -> DataFrame:
+    """`crowded` with one hub for all buckets whose hubs lie in one component: the one with the most members."""
+    most = (crowded.groupBy("hub_component", "hub").agg(F.count("*").alias("members"))
+            .groupBy("hub_component").agg(F.max(F.struct("members", "hub")).alias("top"))
+            .select("hub_component", F.col("top.hub").alias("hub")))
+    return crowded.select("a", "component", "hub_component").distinct().join(most, "hub_component")
+
+
+def _pairs_around_hubs(crowded: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
     """Possible links between different components inside large buckets, without pairing their members.
 
-    `crowded` has the columns hub, a, component, hub_component and packed. Let D(a) be
+    `crowded` has the columns hub, a, component and hub_component. Let D(a) be
     the difference between the sets of a member and of its hub. Two sets
     differ by exactly the difference of their D, so a link needs
     |D(a) & D(b)| >= (|D(a)| + |D(b)| - r * (|a| + |b|)) / 2 with
-    r = (1 - 0.75) / (1 + 0.75). One of the two lies outside the hub's component,
-    so it is no neighbour of the hub, which bounds that overlap from below for
+    r = (1 - 0.75) / (1 + 0.75). D(a) also tells whether a member is a
+    neighbour of the hub, which is a link by itself. Of two members still to be
+    linked, one is no neighbour of the hub, which bounds that overlap from below for
     each member alone. Then the two must meet in a prefix of their D under any
     fixed order. Shingles that the hub lacks come first: they are mostly a
     member's own, so copies of one text with different changes do not meet, or
@@ -182,18 +191,23 @@ def _pairs_around_hubs(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """
     r = (100 - MIN_PERCENT) / (100 + MIN_PERCENT)
     n_a, n_h = F.size("s_a"), F.size("s_hub")
-    own, missing = F.sort_array(F.array_except("s_a", "s_hub")), F.sort_array(F.array_except("s_hub", "s_a"))
-    outside = F.col("component") != F.col("hub_component")
-    size = F.size("delta")
-    overlap = (size + F.when(outside, -r * (n_a + n_h)).otherwise(r * (n_h - n_a))) / 2
-    prefix = F.least(size, size - F.ceil(overlap - 1e-6) + 1).cast("int")
-    entries = (crowded.join(_side(sets, "a"), "a").join(_side(sets, "hub"), "hub")
-               .withColumn("delta", F.concat(own, missing))
-               .select("hub", "a", "component", "packed", outside.alias("outside"), n_a.alias("n"), size.alias("size"), F.size(own).alias("own"),
-                       F.posexplode(F.slice("delta", F.lit(1), F.greatest(prefix, F.lit(0)))).alias("at", "shingle"))
+    apart = F.col("component") != F.col("hub_component")
+    near = 100 * (n_a - F.size("own")) >= MIN_PERCENT * (n_h + F.size("own"))
+    size = F.size("own") + F.size("missing")
+    overlap = (size + F.when(F.col("outside"), -r * (n_a + n_h)).otherwise(r * (n_h - n_a))) / 2
+    prefix = F.greatest(F.least(size, size - F.ceil(overlap - 1e-6) + 1).cast("int"), F.lit(0))
+    compared = (crowded.join(_side(sets, "a"), "a").join(_side(sets, "hub"), "hub")
+                .withColumn("own", F.sort_array(F.array_except("s_a", "s_hub")))
+                .withColumn("missing", F.sort_array(F.array_except("s_hub", "s_a")))
+                .withColumn("outside", apart & ~near)
+                .select("hub", "a", "component", "outside", (apart & near).alias("linked"), n_a.alias("n"),
+                        size.alias("size"), F.size("own").alias("own"),
+                        F.slice(F.concat("own", "missing"), F.lit(1), prefix).alias("prefix")))
+    compared = materialize(compared, "hub-differences")
+    entries = (compared.join(classes.select(F.col("class_id").alias("a"), "packed"), "a")
+               .select("*", F.posexplode("prefix").alias("at", "shingle")).drop("prefix")
                .withColumn("own_left", F.greatest(F.col("own") - F.col("at") - 1, F.lit(0)))
                .withColumn("missing_left", F.col("size") - F.greatest(F.col("at") + 1, F.col("own"))))
-    entries = materialize(entries, "hub-differences")
     x, y = entries.where("outside").alias("x"), entries.alias("y")
     # After their first common shingle, two D share at most what is left in both, of either kind.
     most = (1 + F.least(F.col("x.own_left"), F.col("y.own_left"))
@@ -202,7 +216,8 @@ def _pairs_around_hubs(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     meets = ((F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle"))
              & (F.col("x.component") != F.col("y.component")) & (most >= least - 1e-6)
              & (_estimate("x.packed", "y.packed") >= ESTIMATE_CUT))
-    return x.join(y, meets).select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b")).distinct()
+    met = x.join(y, meets).select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b"))
+    return met.union(compared.where("linked").select("a", F.col("hub").alias("b"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,7 +238,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     class of each of its buckets (one bucket per band key). Then only classes
     that share a bucket and are still in different components are compared:
     directly in buckets of up to `SMALL_BUCKET` classes, and by their
-    differences from the hub in larger ones.
+    differences from a hub in larger ones. Buckets whose hubs are in one
+    component use the same hub there, so a class that sits in many of them is
+    taken apart once.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), _sign(F.col(text_col)).alias("s")).select("id", "s.*")
     signed = materialize(rows, "signatures")
@@ -261,8 +278,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .where("a > b and ca <> cb").select("a", "b"))
     crowded = (apart.where((F.col("size") > SMALL_BUCKET) & (F.col("class_id") != F.col("hub")))
                .select("hub", F.col("class_id").alias("a"), "component").distinct())
-    crowded = crowded.join(classes.select(F.col("class_id").alias("a"), "packed"), "a")
-    around = _pairs_around_hubs(placed(crowded, "hub", "hub_component"), sets)
+    crowded = materialize(placed(crowded, "hub", "hub_component"), "large-buckets")
+    around = _pairs_around_hubs(_shared_hubs(crowded), sets, classes)
     more = _confirmed(_candidates(direct.distinct(), classes).union(around).distinct(), sets)
 
     found = connected_components(links.union(more)).withColumnRenamed("id", "class_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -52,6 +53,36 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in got if r.doc_id}[4] == 1
 
 
+def test_differences_from_a_hub_lose_no_link(spark):
+    """Made-up sets that no earlier pass has linked: some near the hub, some near each other only."""
+    rng = np.random.default_rng(5)
+    hub = rng.integers(0, 2**62, 100)
+    sets = {0: hub}
+    for family in range(6):
+        text = np.concatenate([hub[:100 - 11 * family], rng.integers(0, 2**62, 11 * family)])
+        for i in range(8):
+            kept = rng.permutation(text)[:100 - 2 * i]
+            sets[1 + 8 * family + i] = np.concatenate([kept, rng.integers(0, 2**62, i)])
+    rows = [(i, np.sort(s).tolist(), neardup._packed(neardup._minima(s.astype(np.uint64))[None])[0].tolist())
+            for i, s in sets.items()]
+    table = spark.createDataFrame(rows, "id long, shingles array<long>, packed array<long>")
+    crowded = table.where("id > 0").selectExpr("0L as hub", "id as a", "id as component", "0L as hub_component")
+    pairs = neardup._pairs_around_hubs(crowded, table, table.withColumnRenamed("id", "class_id"))
+    links = neardup._confirmed(pairs, table).collect()
+
+    def groups(linked: list[tuple]) -> dict[int, int]:
+        best = {i: i for i in sets}
+        for _ in sets:
+            for a, b in linked:
+                best[a] = best[b] = min(best[a], best[b])
+        return best
+
+    true = [(a, b) for a in sets for b in sets if a > b
+            and 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]})]
+    assert len({*groups(true).values()}) > 1
+    assert groups([(r.a, r.b) for r in links]) == groups(true)
+
+
 def test_repeated_rows_and_copies_without_an_id_stay_once(spark):
     import corpus_pipeline
 
