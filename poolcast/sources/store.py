@@ -43,16 +43,13 @@ class TableStore:
 
     def _load(self) -> dict[str, tuple[int, list[str]]]:
         if self._current is None:
+            newest = F.max(F.struct("version", "paths")).alias("newest")
             try:
                 rows = (self.spark.read.schema(_MANIFEST).option("recursiveFileLookup", "true")
-                        .json(self._manifest_dir()).collect())
+                        .json(self._manifest_dir()).groupBy("table_name").agg(newest).collect())
             except AnalysisException:
                 rows = []
-            current: dict[str, tuple[int, list[str]]] = {}
-            for r in rows:
-                if r.table_name not in current or r.version > current[r.table_name][0]:
-                    current[r.table_name] = (r.version, list(r.paths))
-            self._current = current
+            self._current = {r.table_name: (r.newest.version, list(r.newest.paths)) for r in rows}
         return self._current
 
     def version(self) -> int:
