@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     an id, then each smaller one, to the smallest neighbour. The number of
     links never grows, and the rounds grow with the logarithm of the longest
     chain. Minima are combined before the shuffle, and an id with very many
-    links is one side of a plain join, which Spark can split.
+    links is one side of a sort-merge join, which Spark can split. No join
+    broadcasts a table of ids, which the driver would have to hold.
     """
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     edges = materialize(edges, "links")
@@ -31,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        joined = large.join(least, "a")
+        joined = large.join(least.hint("merge"), "a")
         small = joined.select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("e"))
         edges = materialize(small.select("e.*").where("a <> b").distinct(), "links")

@@ -95,7 +95,7 @@ def _near(a: str, b: str) -> Column:
 
 def _pairs(x: DataFrame, y: DataFrame, also: Column) -> DataFrame:
     """Near pairs of members `x` and `y` that share a cell."""
-    pairs = x.join(y, (x["cell"] == y["cell"]) & also & _near("x", "y"))
+    pairs = x.join(y.hint("merge"), (x["cell"] == y["cell"]) & also & _near("x", "y"))
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
@@ -106,19 +106,22 @@ def _links(prints: DataFrame) -> DataFrame:
     small cells are compared with each other. In a dense cell every member is
     first compared with one of them, its hub. Then only members outside the
     hub's component are compared with those of other components.
+
+    Every table here grows with the input, so no join may broadcast one: the
+    driver would have to hold it.
     """
     point = segment_counts(F.col("print"))
     cells = F.array(*[F.xxhash64(F.lit(i), point.bitwiseAND(F.lit(mask))) for i, mask in enumerate(_grids())])
     members = prints.select("id", "print", F.explode(cells).alias("cell"))
     dense = materialize(members.groupBy("cell").count().where(F.col("count") > SMALL_CELL).select("cell"), "dense-cells")
     member = F.struct("id", "print", point.alias("point"))
-    sparse = members.join(dense, "cell", "left_anti")
+    sparse = members.join(dense.hint("merge"), "cell", "left_anti")
     direct = _pairs(sparse.select("cell", member.alias("x")), sparse.select("cell", member.alias("y")),
                     F.col("x.id") < F.col("y.id")).distinct()
 
-    crowded = materialize(members.join(dense, "cell").select("cell", member.alias("me")), "dense-members")
+    crowded = materialize(members.join(dense.hint("merge"), "cell").select("cell", member.alias("me")), "dense-members")
     hubs = crowded.groupBy("cell").agg(F.min("me").alias("hub"))
-    crowded = materialize(crowded.join(hubs, "cell").where("me.id <> hub.id"), "members-and-hubs")
+    crowded = materialize(crowded.join(hubs.hint("merge"), "cell").where("me.id <> hub.id"), "members-and-hubs")
     star = crowded.where(_near("me", "hub")).select(F.col("me.id").alias("a"), F.col("hub.id").alias("b")).distinct()
     links = materialize(direct.union(star), "near-links")
 
@@ -126,7 +129,7 @@ def _links(prints: DataFrame) -> DataFrame:
     placed = crowded.select("cell", "me", F.col("hub.id").alias("hub"))
     for column, source in (("component", "me.id"), ("hub_component", "hub")):
         names = found.select(F.col("id").alias("_id"), F.col("component").alias(column))
-        placed = (placed.withColumn("_id", F.col(source)).join(names, "_id", "left")
+        placed = (placed.withColumn("_id", F.col(source)).join(names.hint("merge"), "_id", "left")
                   .withColumn(column, F.coalesce(column, "_id")).drop("_id"))
     placed = materialize(placed.withColumn("outside", F.col("component") != F.col("hub_component")), "placed-members")
     x = placed.where("outside").select("cell", F.col("me").alias("x"), F.col("component").alias("cx"))
@@ -149,13 +152,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = printed.where("id is not null")
     # Equal fingerprints, and the fingerprints of one id, are linked by their smallest ids.
     classes = materialize(known.groupBy("print").agg(F.min("id").alias("id")), "print-classes")
-    same_id = (known.join(classes.withColumnRenamed("id", "first"), "print").where("id <> first")
+    same_id = (known.join(classes.withColumnRenamed("id", "first").hint("merge"), "print").where("id <> first")
                .select(F.col("id").alias("a"), F.col("first").alias("b")))
     repeated = known.groupBy("id").agg(F.min("print").alias("lo"), F.max("print").alias("hi")).where("lo < hi").select("id")
-    links = _links(classes).union(same_id.join(repeated.withColumnRenamed("id", "a"), "a", "left_semi"))
+    links = _links(classes).union(same_id.join(repeated.withColumnRenamed("id", "a").hint("merge"), "a", "left_semi"))
     found = connected_components(links).withColumnRenamed("id", "first")
-    grouped = (classes.withColumnRenamed("id", "first").join(found, "first", "left")
+    grouped = (classes.withColumnRenamed("id", "first").join(found.hint("merge"), "first", "left")
                .select("print", F.coalesce("component", "first").alias("component")))
     component = F.when(F.col("id").isNotNull(), F.col("component"))
-    return printed.join(grouped, "print", "left").select(
+    return printed.join(grouped.hint("merge"), "print", "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), component.alias("component_id"))

@@ -58,6 +58,13 @@ def test_simhash_groups_match_brute_force(spark):
     assert 1 < len({want[i] for i in range(100, 250)}) < 100
 
 
+def test_simhash_broadcasts_no_table_that_grows(spark, capsys):
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(near_copies(20))], "doc_id long, text string")
+    simhash.near_duplicates(table).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_grids_hold_every_near_pair():
     rng = random.Random(2)
     masks = [m % (1 << 64) for m in simhash._grids()]
