@@ -132,6 +132,23 @@ def test_faulty_keys_are_those_with_a_violation(spark):
         checks.refuse_broken({"good": (good, rules), "t": (df, rules)}, "refused")
 
 
+def test_faulty_keys_of_grouped_rows_shuffle_no_single_row(spark):
+    # Made-up picks for 130 matches, more than one number has bits for.
+    matches = spark.range(130).selectExpr("concat('m', id) AS match")
+    people = spark.range(9).selectExpr("id AS person")
+    good = people.crossJoin(matches).selectExpr("person", "match", "'x' AS pick")
+    more = [(0, "m129", "x"), (1, "none", "x"), (2, None, "x"), (None, "m1", "x"), (None, "m1", "x"), (77, "m2", "x"), (4, "m5", None)]
+    bad = good.where("not (person = 4 and match = 'm5')").union(spark.createDataFrame(more, "person bigint, match string, pick string"))
+    rules = checks.Rules(["person", "match"], ["match", "pick"], {"match": 4}, {"person": people, "match": matches}, few="match")
+    listed = {r.key_text for r in checks.violations(bad, "t", rules).collect()}
+    found = {f"{'' if r.person is None else r.person}|{r.match or ''}" for r in checks.faulty_keys(bad, rules).collect()}
+    assert found == listed == {"0|m129", "1|none", "2|", "77|m2", "4|m5"}
+    assert checks.faulty_keys(good, rules).isEmpty()
+    plan = checks._faulty_groups(good, rules)._jdf.queryExecution().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("match#" in line.partition("hashpartitioning")[2] for line in shuffles)
+
+
 def test_numbers_over_many_slices(spark):
     from poolcast.operators.ordering import max_before, number_rows
     df = spark.range(300).selectExpr("(id * 7) % 300 AS k", "timestamp_micros(id * 3600000000) AS t")
