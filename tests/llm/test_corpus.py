@@ -254,6 +254,23 @@ def test_classifiers_on_held_out_rows(spark, labelled, label, module, score):
     assert all(0 <= r.s <= 1 for r in odd)
 
 
+def test_every_labelled_text_counts_for_toxicity(spark):
+    # Made-up texts; every third holds one bad word and is toxic.
+    rows = [(i, f"word{i % 50} plain text" + (" badword" if i % 3 == 0 else ""), "aa", int(i % 3 == 0)) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    seen = []
+    taught, counted = toxicity._taught, toxicity._word_counts
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "_word_counts", lambda texts: seen.append(texts.count()) or counted(texts))
+        patch.setattr(toxicity, "_taught", lambda texts, *rest: seen.append(texts.count()) or taught(texts, *rest))
+        patch.setattr(toxicity.ToxicityModel, "calibrate", lambda self, counts: seen.append(sum(c[2] for c in counts)))
+        model = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    words, texts, calibrated = seen
+    assert words == texts and texts + calibrated == 9000 and texts > 6000
+    got = docs.limit(300).select("toxic", toxicity.toxicity_score(spark, model, "text").alias("s")).collect()
+    assert all((r.s >= 0.3) == (r.toxic == 1) for r in got)
+
+
 def test_language_codes(spark, labelled):
     model = langid.train(labelled.where("doc_id % 4 > 0"))
     got = labelled.where("doc_id % 4 = 0 and quality = 1").select("lang", langid.identify(spark, model, "text").alias("l")).collect()
