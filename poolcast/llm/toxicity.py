@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from poolcast.llm.common import WordHasher, materialize, text_bytes
+from poolcast.llm.common import MemberFilter, WordHasher, materialize, text_bytes
 
 SHARD_ROWS = 4000  # about as many texts train one copy of the network
 WIDTHS, FILTERS = (1, 2, 3), 8
@@ -211,7 +211,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.array([words(t.as_py(), hasher).tobytes() for t in batch], pa.binary())
 
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label is not null")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(known, "id")
+    # Only texts that may have a label are shuffled. Labels grow with the documents, so they are never broadcast.
+    number = F.xxhash64(F.col("id").cast("string"))  # the same for ids of both integer types
+    labelled = MemberFilter(docs.sparkSession, known.select(number.alias("h")), "h")
+
+    @F.arrow_udf(T.BooleanType())
+    def may_have_label(hashes: pa.Array) -> pa.Array:
+        return pa.array(labelled.may_hold(hashes.to_numpy(zero_copy_only=False)))
+
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+             .where(may_have_label(number)).join(known.hint("merge"), "id"))
     teaches = F.pmod(F.xxhash64(F.lit("teaches"), "id"), F.lit(4)) > 0
     found = materialize(texts.select("id", "label", "lang", teaches.alias("teaches"), numbers("text").alias("w")), "labelled-words")
     sizes = {r.teaches: r for r in found.groupBy("teaches").agg(F.count("*").alias("n"), F.avg("label").alias("share")).collect()}

@@ -254,6 +254,19 @@ def test_classifiers_on_held_out_rows(spark, labelled, label, module, score):
     assert all(0 <= r.s <= 1 for r in odd)
 
 
+def test_only_labelled_texts_are_shuffled_for_toxicity(spark):
+    # Made-up texts, of which every tenth has a label; its id is of another integer type.
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('some text ', id) AS text", "'aa' AS lang")
+    labels = spark.range(0, 400, 10).selectExpr("cast(id AS int) AS doc_id", "cast(id % 20 = 0 AS int) AS toxic")
+    joined, write = [], toxicity.materialize
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "materialize", lambda df, purpose: joined.append(df) or write(df, purpose))
+        toxicity.train(docs, labels)
+    plan = joined[0]._jdf.queryExecution().executedPlan().toString()
+    assert joined[0].count() == 40
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan and "may_have_label" in plan
+
+
 def test_every_labelled_text_counts_for_toxicity(spark):
     # Made-up texts; every third holds one bad word and is toxic.
     rows = [(i, f"word{i % 50} plain text" + (" badword" if i % 3 == 0 else ""), "aa", int(i % 3 == 0)) for i in range(9000)]
